@@ -223,3 +223,31 @@ def split_importances(spark: SparkSession, model, features: Sequence[str]) -> Da
                 F.when(F.col("_total") > 0, F.col("splits") / F.col("_total")).alias("weight"))
         .orderBy("feature_index").drop("feature_index")
     )
+
+
+def ridge_normal_equations(df: DataFrame, features: Sequence[str], label: str, alpha: float) -> tuple[float, dict[str, float]]:
+    """Exact ridge fit: minimise sum (y - b - w.x)^2 + alpha * |w|^2, intercept unpenalised.
+
+    One aggregate over the rows gives the centred Gram matrix and cross-products (a few
+    numbers per feature pair); the small system is solved on the driver.
+    """
+    import numpy as np
+
+    fs = list(features)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy")]
+    aggs += [F.sum(f).alias(f"s_{i}") for i, f in enumerate(fs)]
+    aggs += [F.sum(F.col(f) * F.col(label)).alias(f"sxy_{i}") for i, f in enumerate(fs)]
+    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"sxx_{i}_{j}") for i, a in enumerate(fs) for j, b in enumerate(fs) if j >= i]
+    row = df.agg(*aggs).first()
+    n = row["n"]
+    if n < 2:
+        raise ValueError("ridge regression needs at least two rows")
+    mean_x = np.array([row[f"s_{i}"] / n for i in range(len(fs))])
+    mean_y = row["sy"] / n
+    gram = np.zeros((len(fs), len(fs)))
+    for i in range(len(fs)):
+        for j in range(i, len(fs)):
+            gram[i, j] = gram[j, i] = row[f"sxx_{i}_{j}"] - n * mean_x[i] * mean_x[j]
+    cross = np.array([row[f"sxy_{i}"] - n * mean_x[i] * mean_y for i in range(len(fs))])
+    w = np.linalg.solve(gram + alpha * np.eye(len(fs)), cross)
+    return float(mean_y - mean_x @ w), {f: float(w[i]) for i, f in enumerate(fs)}

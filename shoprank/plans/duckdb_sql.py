@@ -432,3 +432,28 @@ def _recency_score(key: str) -> str:
 
 BRAND_POPULARITY_RECENCY_FIXED_WEIGHTS_SQL = _recency_score("brand")
 PRODUCT_POPULARITY_RECENCY_FIXED_WEIGHTS_SQL = _recency_score("product_id")
+
+# ---- hashed split and folds -------------------------------------------------------------
+
+
+def _unit(text: str) -> str:
+    return f"(CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)::DOUBLE / 1152921504606846976.0)"
+
+
+_TRAINING = PRODUCT_TRAINING_TABLE_SQL
+PRODUCT_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT product_id, CASE WHEN {_unit("'123:' || CAST(product_id AS VARCHAR)")} < 0.3 THEN 'test' ELSE 'train' END AS split
+FROM ({_TRAINING})"""
+
+PRODUCT_FOLD_ASSIGNMENT_SQL = f"""
+SELECT product_id, 1 AS repeat, CAST(floor({_unit("'123:1:' || CAST(product_id AS VARCHAR)")} * 15) AS INTEGER) AS fold
+FROM ({PRODUCT_TRAIN_TEST_SPLIT_SQL}) WHERE split = 'train'"""
+
+# ---- streaming jobs: their final state equals a batch over all rows ------------------------
+
+STREAMING_ORDER_LINES_SQL = with_lines("SELECT * FROM lines", backfill=False)
+STREAMING_PRODUCT_SIGNALS_SQL = PRODUCT_SIGNALS_SQL
+STREAMING_DAILY_BRAND_VIEWS_SQL = f"""
+SELECT brand, CAST(event_time AS DATE) AS event_date, count(*)::BIGINT AS views
+FROM (SELECT brand, {event_time('original_timestamp')} AS event_time FROM product_viewed)
+WHERE brand IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"""

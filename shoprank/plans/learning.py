@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.models import (
     BoostedParams, ForestParams, HuberParams, assemble, assign_folds, assign_split, boosted, compact,
-    family_defaults, fit, forest, huber, linear_coefficients, metrics_row, ridge, run_parallel, split_importances,
+    family_defaults, fit, forest, huber, linear_coefficients, metrics_row, ridge_normal_equations, run_parallel,
+    split_importances,
     tree_importances,
 )
 from shoprank.operators.scaling import drop_incomplete, min_max_scale
@@ -169,12 +170,9 @@ def huber_feature_weights(spark: SparkSession, tables_dir: str, tuning_plan=tuni
 
 
 def ridge_coefficients(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
-    data = compact(assemble(_product_table(spark, tables_dir), FEATURES, LABEL))
-    n = data.count()
-    if n < 2:
-        raise ValueError("ridge regression needs at least two rows")
-    model = fit(ridge(alpha, n), data)
-    rows = [("intercept", float(model.intercept))] + list(linear_coefficients(model, FEATURES).items())
+    """Exact L2-penalised least squares on every training-table row."""
+    intercept, coef = ridge_normal_equations(_product_table(spark, tables_dir), FEATURES, LABEL, alpha)
+    rows = [("intercept", intercept)] + list(coef.items())
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
