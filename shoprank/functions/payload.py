@@ -40,15 +40,25 @@ def literal_to_json(text: Column) -> Column:
     return F.array_join(F.transform(tokens, rewrite), "")
 
 
+def wrap_and_parse(json_text: Column) -> Column:
+    """Parse rewritten text wrapped in one more array, so text after the closing bracket makes
+    the parse fail instead of being ignored."""
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(ORDER_LINE))
+
+
+def readable_items(json_text: Column, wrapped: Column) -> Column:
+    """The parsed list when the text is one JSON array whose elements are all objects, else NULL
+    (a bare object is not taken for a list)."""
+    items = F.element_at(wrapped, 1)
+    ok = json_text.startswith("[") & (F.size(wrapped) == 1) & ~F.exists(items, lambda x: x.isNull())
+    return F.when(ok, items)
+
+
 def parse_products(text: Column) -> Column:
     """The payload as ``array<struct>`` of text leaves, or NULL when it is not readable.
 
-    The rewritten text is wrapped in one more array, so text after the closing bracket makes
-    the parse fail instead of being ignored, and a bare object is not taken for a list.
+    A single expression for ad-hoc use; jobs project the steps as separate columns
+    (``shoprank.operators.orders.parse_orders``) so the rewrite runs once per row.
     """
-    rewritten = F.trim(literal_to_json(text))
-    wrapped = F.from_json(F.concat(F.lit("["), rewritten, F.lit("]")), T.ArrayType(ORDER_LINE))
-    items = F.when(
-        rewritten.startswith("[") & (F.size(wrapped) == 1), F.element_at(wrapped, 1)
-    )
-    return F.when(~F.exists(items, lambda x: x.isNull()), items)
+    json_text = F.trim(literal_to_json(text))
+    return readable_items(json_text, wrap_and_parse(json_text))

@@ -11,14 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprank.functions.payload import parse_products
+from shoprank.functions.payload import literal_to_json, readable_items, wrap_and_parse
 
 LINE_COLUMNS = ("order_id", "event_time", "product_id", "brand", "name", "category", "price", "quantity")
 
 
 def parse_orders(orders: DataFrame) -> DataFrame:
-    """Add ``items`` (the parsed payload, NULL when unreadable) to conformed orders."""
-    return orders.where(F.col("products").isNotNull()).withColumn("items", parse_products(F.col("products")))
+    """Add ``items`` (the parsed payload, NULL when unreadable) to conformed orders.
+
+    The rewrite, the parse and the checks are separate projections, so the optimizer keeps
+    the costly rewrite to one evaluation per order instead of repeating it in each check.
+    """
+    return (
+        orders.where(F.col("products").isNotNull())
+        .withColumn("_json", F.trim(literal_to_json(F.col("products"))))
+        .withColumn("_wrapped", wrap_and_parse(F.col("_json")))
+        .withColumn("items", readable_items(F.col("_json"), F.col("_wrapped")))
+        .drop("_json", "_wrapped")
+    )
 
 
 def rejected_order_payloads(orders: DataFrame) -> DataFrame:
@@ -27,8 +37,14 @@ def rejected_order_payloads(orders: DataFrame) -> DataFrame:
 
 
 def explode_order_lines(parsed: DataFrame) -> DataFrame:
-    """One row per payload element; an empty list gives no rows."""
-    return parsed.where(F.col("items").isNotNull()).select("order_id", "event_time", F.inline("items"))
+    """One row per payload element; an empty list or an unreadable payload gives no rows.
+
+    An outer generator plus a filter on the element position is used on purpose: for a plain
+    ``inline`` Spark infers a not-null filter on the list and pushes it below the parse,
+    which would evaluate the payload rewrite once more for the filter.
+    """
+    exploded = parsed.select("order_id", "event_time", F.posexplode_outer("items").alias("_pos", "_item"))
+    return exploded.where(F.col("_pos").isNotNull()).select("order_id", "event_time", "_item.*")
 
 
 def _missing(value: Column, numeric: bool) -> Column:

@@ -44,9 +44,10 @@ def _tag(source_dir: str) -> str:
 
 def stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
     """Default (checkpoint, output) folders of a streaming job over one source folder."""
-    tag = _tag(source_dir)
+    out = output_path(spark, f"streaming/{name}-{_tag(source_dir)}")
     base = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
-    return f"{base}/shoprank-streams/{name}-{tag}", output_path(spark, f"streaming/{name}-{tag}")
+    # The checkpoint belongs to one (source, output) pair: a new output folder starts afresh.
+    return f"{base}/shoprank-streams/{name}-{_tag(source_dir + '|' + out)}", out
 
 
 def _append_batch(df: DataFrame, table: str, batch_id: int) -> None:
