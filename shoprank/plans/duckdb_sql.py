@@ -68,7 +68,9 @@ parsed AS (
 def order_lines_cte(orders_where: str = "TRUE", views_where: str = "TRUE", backfill: bool = True) -> str:
     """``lines``: repaired order lines. Orders and the views behind the brand lookup can be
     restricted (a trailing window)."""
-    f = lambda k: f"json_extract_string(e, '$.{k}')"
+    def f(k: str) -> str:
+        return f"json_extract_string(e, '$.{k}')"
+
     qty = f"TRY_CAST({_pick(f('quantity'), f('item_quantity'), True)} AS DOUBLE)"
     dec = f"TRY_CAST({_pick(f('product_id'), f('item_id'), True)} AS DECIMAL(38,18))"
     own_cat = f"(CASE WHEN {f('category')} IS NULL OR {f('category')} = '0' THEN NULL ELSE {f('category')} END)"
@@ -277,7 +279,9 @@ def scaled_sql(cols: list[str], source: str = "signals") -> str:
 
 def _hist_sql() -> str:
     cols = ["clicks", "adds_to_cart_from_wishlist", "no_of_adds_to_cart", "no_of_unique_purchases"]
-    b = lambda c: f"CAST(least(floor({c} * 10) + 1, 10) AS INTEGER)"
+    def b(c: str) -> str:
+        return f"CAST(least(floor({c} * 10) + 1, 10) AS INTEGER)"
+
     parts = []
     for i, a in enumerate(cols):
         for c in cols[i:]:

@@ -48,7 +48,11 @@ def test_grids_have_listed_sizes():
 @pytest.fixture(scope="module")
 def planted(spark):
     keys = spark.range(500).withColumnRenamed("id", "product_id")
-    u = lambda tag: (F.conv(F.substring(F.md5(F.concat(F.lit(tag), F.col("product_id").cast("string"))), 1, 8), 16, 10).cast("double") / 4294967296.0)
+
+    def u(tag):
+        digest = F.md5(F.concat(F.lit(tag), F.col("product_id").cast("string")))
+        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 4294967296.0
+
     df = keys.select("product_id", u("c").alias("clicks"), u("w").alias("wishlist"), u("a").alias("cart"), u("n").alias("noise"))
     return df.withColumn("label", 0.1 * F.col("clicks") + 0.6 * F.col("wishlist") + 0.3 * F.col("cart") + 0.02 * (F.col("noise") - 0.5)).cache()
 
