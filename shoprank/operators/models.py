@@ -27,7 +27,9 @@ FEATURES_COL = "features"
 LABEL_COL = "label"
 PREDICTION_COL = "prediction"
 MLLIB_MAX_DEPTH = 30
-PARALLELISM = 8
+# Concurrent fits of a search. Each fit of a per-key table is bound by the latency of its
+# many small jobs, so more fits than cores in flight keep the executors busy.
+PARALLELISM = 16
 
 
 # ---- hashed splits and folds ------------------------------------------------------------
@@ -131,6 +133,7 @@ def forest(p: ForestParams) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=p.num_trees, maxDepth=_depth(p.max_depth), featureSubsetStrategy=str(p.max_features),
         minInstancesPerNode=p.min_rows_per_leaf, bootstrap=True, seed=p.seed, maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
 
 
@@ -138,7 +141,7 @@ def boosted(p: BoostedParams) -> GBTRegressor:
     strategy = "all" if p.feature_fraction >= 1.0 else str(p.feature_fraction)
     return GBTRegressor(
         lossType="squared", maxDepth=_depth(p.max_depth), stepSize=p.learning_rate, maxIter=p.num_rounds,
-        featureSubsetStrategy=strategy, seed=p.seed, maxMemoryInMB=1024,
+        featureSubsetStrategy=strategy, seed=p.seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 

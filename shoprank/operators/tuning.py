@@ -5,6 +5,9 @@ predicted by a model fitted on the others. Combinations that MLlib cannot tell a
 one fit: depth limits above MLlib's maximum all mean that maximum, and a minimum node size
 for splitting has no MLlib counterpart. Boosting rounds are read from one fit with the most
 rounds, truncated: with a fixed seed the first ``r`` trees of that fit are the ``r``-round fit.
+Huber combinations that differ only in the iteration limit share the fit with the larger limit
+whenever that fit stopped (converged) within the smaller one: the solver's steps do not depend
+on the limit, so both runs end at the same point.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.models import (
     LABEL_COL, BoostedParams, ForestParams, HuberParams, boosted, fit, forest, huber, metrics_row,
-    run_parallel,
+    PARALLELISM, run_parallel,
 )
 
 # Parameter grids of the three tuned families, in the order they are listed (ties in a
@@ -56,15 +59,26 @@ def _r2_from_mse(mse: float | None, test: DataFrame) -> float | None:
     return 1.0 - mse / row["v"]
 
 
+def _concurrent_fits(p, parallelism: int) -> int:
+    """How many fits of ``p`` run at once: a forest's trees live in driver memory while it is
+    built, so large forests run fewer at a time (4 of 1,000 trees, 16 of 100)."""
+    trees = getattr(p, "num_trees", 0)
+    return parallelism if trees <= 0 else max(1, min(parallelism, FOREST_TREES_IN_FLIGHT // trees))
+
+
+FOREST_TREES_IN_FLIGHT = 4000
+
+
 def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Sequence, k: int, repeat: int = 1,
-                parallelism: int = 8) -> dict:
+                parallelism: int = PARALLELISM) -> dict:
     """R² (and MAE, RMSE) of every (combination, fold): {(index, fold): metrics}."""
     fit_of = {}
     for i, p in enumerate(params):
         fit_of.setdefault(p.mllib_key() if hasattr(p, "mllib_key") else p, []).append(i)
-    tasks, labels = [], []
+    batches = defaultdict(lambda: ([], []))
     for mkey, indices in fit_of.items():
         p = params[indices[0]]
+        tasks, labels = batches[_concurrent_fits(p, parallelism)]
         for f in range(k):
             def task(p=p, f=f):
                 train, test = _fold_frames(data, folds, key, repeat, f)
@@ -74,14 +88,15 @@ def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Seque
             tasks.append(task)
             labels.append((indices, f))
     out = {}
-    for (indices, f), m in zip(labels, run_parallel(tasks, parallelism)):
-        for i in indices:
-            out[(i, f)] = m
+    for width, (tasks, labels) in batches.items():
+        for (indices, f), m in zip(labels, run_parallel(tasks, width)):
+            for i in indices:
+                out[(i, f)] = m
     return out
 
 
 def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[BoostedParams], k: int,
-                        parallelism: int = 8) -> dict:
+                        parallelism: int = PARALLELISM) -> dict:
     """As ``fold_scores`` for boosted trees, one fit per round-free setting and fold."""
     groups = defaultdict(list)
     for i, p in enumerate(params):
@@ -106,6 +121,38 @@ def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Seq
     return out
 
 
+def huber_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[HuberParams], k: int,
+                      n_rows: int, parallelism: int = PARALLELISM) -> dict:
+    """As ``fold_scores`` for Huber regression, with one fit per fold at the largest iteration
+    limit of each otherwise equal group; a smaller limit gets its own fit only when that fit
+    ran past it."""
+    groups = defaultdict(list)
+    for i, p in enumerate(params):
+        groups[replace(p, max_iter=0)].append(i)
+    tasks, labels = [], []
+    for base, indices in groups.items():
+        limits = sorted({params[i].max_iter for i in indices}, reverse=True)
+        for f in range(k):
+            def task(base=base, limits=limits, f=f, indices=indices):
+                train, test = _fold_frames(data, folds, key, 1, f)
+                if test.isEmpty() or train.isEmpty():
+                    return {i: {"n": 0, "r2": None, "mae": None, "rmse": None} for i in indices}
+                by_limit, model = {}, None
+                for limit in limits:
+                    if model is None or model.summary.totalIterations > limit:
+                        model = fit(huber(replace(base, max_iter=limit), n_rows), train)
+                        metrics = metrics_row(model.transform(test))
+                    by_limit[limit] = metrics
+                return {i: by_limit[params[i].max_iter] for i in indices}
+            tasks.append(task)
+            labels.append(f)
+    out = {}
+    for f, scores in zip(labels, run_parallel(tasks, parallelism)):
+        for i, m in scores.items():
+            out[(i, f)] = m
+    return out
+
+
 def mean_scores(scores: dict, n_params: int, k: int, metric: str = "r2") -> list[float | None]:
     means = []
     for i in range(n_params):
@@ -134,7 +181,7 @@ def search_rows(params: Sequence, means: Sequence[float | None], best: int, colu
 
 
 def tune(data: DataFrame, folds: DataFrame, key: str, family: str, grid: Sequence, k: int, n_rows: int,
-         parallelism: int = 8):
+         parallelism: int = PARALLELISM):
     """Cross-validate ``grid`` for ``family`` ('forest', 'boosted' or 'huber'); returns the
     mean R² of each combination and the index of the best one."""
     if family == "boosted":
@@ -142,7 +189,7 @@ def tune(data: DataFrame, folds: DataFrame, key: str, family: str, grid: Sequenc
     elif family == "forest":
         scores = fold_scores(data, folds, key, forest, grid, k, parallelism=parallelism)
     elif family == "huber":
-        scores = fold_scores(data, folds, key, lambda p: huber(p, n_rows), grid, k, parallelism=parallelism)
+        scores = huber_fold_scores(data, folds, key, grid, k, n_rows, parallelism)
     else:
         raise ValueError(f"unknown family {family!r}")
     means = mean_scores(scores, len(grid), k)

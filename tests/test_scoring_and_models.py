@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoprank.operators.models import (
-    BoostedParams, ForestParams, assemble, assign_folds, assign_split, boosted, fit, forest, ridge_normal_equations,
-    tree_importances,
+    BoostedParams, ForestParams, HuberParams, assemble, assign_folds, assign_split, boosted, fit, forest, huber,
+    ridge_normal_equations, tree_importances,
 )
 from shoprank.operators.scoring import adaptive_weights, fixed_weights, normalize_importances
-from shoprank.operators.tuning import BOOSTED_GRID, FOREST_GRID, HUBER_GRID, choose_model, huber_random_grid
+from shoprank.operators.tuning import (
+    BOOSTED_GRID, FOREST_GRID, HUBER_GRID, choose_model, fold_scores, huber_fold_scores, huber_random_grid,
+)
 
 FEATURES = ["clicks", "wishlist", "cart"]
 
@@ -99,3 +101,16 @@ def test_ridge_matches_closed_form(spark, planted):
             nudged = w.copy()
             nudged[i] += step
             assert loss(intercept, nudged) > base
+
+
+def test_huber_limits_share_a_fit_only_when_it_converged(spark, planted):
+    data = assemble(planted, FEATURES, "label", keep=("product_id",)).cache()
+    folds = assign_folds(data, "product_id", 3).cache()
+    grid = [HuberParams(max_iter=m, tol=1e-6) for m in (500, 100, 3)]
+    n = data.count()
+    shared = huber_fold_scores(data, folds, "product_id", grid, 3, n)
+    separate = fold_scores(data, folds, "product_id", lambda p: huber(p, n), grid, 3)
+    for key, m in separate.items():
+        assert math.isclose(shared[key]["r2"], m["r2"], rel_tol=1e-9, abs_tol=1e-12)
+    # Three iterations stop short of convergence, so that limit scores differently.
+    assert not math.isclose(shared[(2, 0)]["r2"], shared[(0, 0)]["r2"], rel_tol=1e-6)
