@@ -384,6 +384,8 @@ BRAND_SIGNALS_1_MONTH_SQL = window_signals_sql("brand", months=1) + "\nSELECT *
 BRAND_POPULARITY_14_DAYS_FIXED_WEIGHTS_SQL = _window_score("brand", days=14)
 BRAND_POPULARITY_1_MONTH_FIXED_WEIGHTS_SQL = _window_score("brand", months=1)
 PRODUCT_POPULARITY_14_DAYS_FIXED_WEIGHTS_SQL = _window_score("product_id", days=14)
+PRODUCT_POPULARITY_1_MONTH_FIXED_WEIGHTS_SQL = _window_score("product_id", months=1)
+CATEGORY_SIGNALS_14_DAYS_SQL = window_signals_sql("category", days=14) + "\nSELECT * FROM signals"
 
 _EARLIER = "TIMESTAMP '2025-04-17 00:00:00'"
 UPSERT_BRAND_SCORES_SQL = f"""

@@ -95,6 +95,17 @@ def product_popularity_14_days_fixed_weights(spark: SparkSession, tables_dir: st
     return window_scores(signals, "product_id", fixed_weights(FIXED_IMPORTANCES, W_PURCHASE))
 
 
+def product_popularity_1_month_fixed_weights(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, months: int = WINDOW_MONTHS) -> DataFrame:
+    """The product twin of the monthly brand report."""
+    signals = window_signals_of(windowed_logs(spark, tables_dir, as_of, months=months), "product_id")
+    return window_scores(signals, "product_id", fixed_weights(FIXED_IMPORTANCES, W_PURCHASE))
+
+
+def category_signals_14_days(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per-category signals over the trailing 14 days, for categories having every signal."""
+    return window_signals_of(windowed_logs(spark, tables_dir, as_of, days=days), "category")
+
+
 def upsert_brand_scores(
     spark: SparkSession, tables_dir: str, table: str | None = None,
     earlier_as_of: str = EARLIER_AS_OF, as_of: str = AS_OF,

@@ -31,7 +31,8 @@ def test_matches_statement(spark, sf001, con, name):
 
 
 DIRTY = ["completed_order_lines", "rejected_order_payloads", "brand_category_lookup", "product_signals",
-         "brand_signals_14_days", "brand_weighted_signals", "category_purchase_totals", "product_popularity_all_keys"]
+         "brand_signals_14_days", "category_signals_14_days", "brand_weighted_signals", "category_purchase_totals",
+         "product_popularity_all_keys"]
 
 
 @pytest.mark.parametrize("name", DIRTY)
