@@ -31,9 +31,22 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def rejected_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed orders whose payload is present but unreadable, kept for a quarantine table.
+
+    The test is taken from a one-element generator: a filter on ``items`` itself would be
+    pushed below the parse with the payload rewrite inlined into it, evaluating it again.
+    """
+    flagged = parsed.select(
+        "order_id", "products", "received_at",
+        F.inline(F.array(F.struct(F.col("items").isNull().alias("_unreadable")))),
+    )
+    return flagged.where(F.col("_unreadable")).select("order_id", "products", "received_at")
+
+
 def rejected_order_payloads(orders: DataFrame) -> DataFrame:
-    """Orders whose payload is present but unreadable, kept for a quarantine table."""
-    return parse_orders(orders).where(F.col("items").isNull()).select("order_id", "products", "received_at")
+    """Conformed orders whose payload is present but unreadable."""
+    return rejected_of_parsed(parse_orders(orders))
 
 
 def explode_order_lines(parsed: DataFrame) -> DataFrame:
@@ -104,10 +117,15 @@ def backfill_category(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(orders: DataFrame, views: DataFrame | None) -> DataFrame:
-    """Repaired order lines from conformed orders; with ``views`` the category is back-filled
+def lines_of_parsed(parsed: DataFrame, views: DataFrame | None) -> DataFrame:
+    """Repaired order lines from parsed orders; with ``views`` the category is back-filled
     from the brand lookup, without it a missing category stays NULL."""
-    lines = repair_line_fields(explode_order_lines(parse_orders(orders)))
+    lines = repair_line_fields(explode_order_lines(parsed))
     if views is None:
         return lines.select(*LINE_COLUMNS)
     return backfill_category(lines, brand_category_lookup(views))
+
+
+def order_lines(orders: DataFrame, views: DataFrame | None) -> DataFrame:
+    """Repaired order lines from conformed orders (see ``lines_of_parsed``)."""
+    return lines_of_parsed(parse_orders(orders), views)

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprank.functions.time import age_days, recency_weight
 from shoprank.operators.orders import brand_category_lookup as _brand_category_lookup
+from shoprank.operators.orders import lines_of_parsed, parse_orders, rejected_of_parsed
 from shoprank.operators.orders import rejected_order_payloads as _rejected
 from shoprank.operators.profile import column_profile, distinct_count, value_counts
 from shoprank.plans.inputs import conformed_logs
@@ -48,15 +50,25 @@ def completed_order_lines(
 ) -> DataFrame:
     """Repaired order lines, written as a table; unreadable payloads go to the quarantine table."""
     logs = conformed_logs(spark, tables_dir)
-    quarantine_orders(spark, logs.orders, quarantine or output_path(spark, "rejected_order_payloads"))
-    return replace_table(spark, logs.lines(), out or output_path(spark, "completed_order_lines"))
+    # Both tables come from one parse of each payload, the costliest step of the job; a lost
+    # executor's share of the persisted parse is recomputed from its lineage.
+    parsed = parse_orders(logs.orders).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_quarantine(spark, rejected_of_parsed(parsed), quarantine or output_path(spark, "rejected_order_payloads"))
+        return replace_table(spark, lines_of_parsed(parsed, logs.views), out or output_path(spark, "completed_order_lines"))
+    finally:
+        parsed.unpersist()
 
 
 def quarantine_orders(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
     """Write unreadable payloads to the quarantine table and report how many there are."""
-    rejected = replace_table(spark, _rejected(orders), path)
-    log.info("quarantined %d orders with unreadable payloads in %s", rejected.count(), path)
-    return rejected
+    return _write_quarantine(spark, _rejected(orders), path)
+
+
+def _write_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> DataFrame:
+    written = replace_table(spark, rejected, path)
+    log.info("quarantined %d orders with unreadable payloads in %s", written.count(), path)
+    return written
 
 
 def rejected_order_payloads(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
