@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoprank.operators.conform import conform_cart, conform_orders, conform_views, conform_wishlist_to_cart
-from shoprank.operators.orders import LINE_COLUMNS, order_lines, rejected_order_payloads
+from shoprank.operators.orders import LINE_COLUMNS, lines_of_parsed, order_lines, parse_orders, rejected_of_parsed
 from shoprank.session import checkpoint_dir, output_path
 from shoprank.sources.schemas import LOG_SCHEMAS
 from shoprank.sources.sinks import read_keyed_table, upsert_by_key
@@ -77,10 +77,11 @@ def start_order_lines(spark: SparkSession, source_dir: str, lines_table: str, qu
     orders = conform_orders(log_stream(spark, source_dir, "order_completed", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _append_batch(order_lines(batch, None), lines_table, batch_id)
-        _append_batch(rejected_order_payloads(batch), quarantine_table, batch_id)
-        batch.unpersist()
+        # One parse of each payload serves both the lines and the quarantine.
+        parsed = parse_orders(batch).persist()
+        _append_batch(lines_of_parsed(parsed, None), lines_table, batch_id)
+        _append_batch(rejected_of_parsed(parsed), quarantine_table, batch_id)
+        parsed.unpersist()
 
     writer = orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
