@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoprank.functions.time import recency_weight
 
@@ -67,15 +68,30 @@ def join_signals(frames: Sequence[DataFrame], key: str, how: str = "inner") -> D
     ``outer`` keeps keys present in any and counts a missing signal as 0."""
     if how not in ("inner", "outer"):
         raise ValueError(f"unsupported join {how!r}")
+    if how == "outer":
+        return _stack_signals(frames, key)
     joined = frames[0]
     for frame in frames[1:]:
-        joined = joined.join(frame, key, "full_outer" if how == "outer" else "inner")
-    if how == "outer":
-        measures = [c for c in joined.columns if c != key]
-        joined = joined.na.fill(0, subset=measures)
+        joined = joined.join(frame, key, "inner")
     return joined
 
 
+def _stack_signals(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    """Keys of any table, by one union and one aggregate. Each table has one row per key, so
+    the maximum of a measure is its only value; a missing numeric measure counts as 0.
+    Chained full outer joins would shuffle the joined table again at every step, since the
+    coalesced key of a full outer join keeps no partitioning."""
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    numeric = {f.name for f in stacked.schema.fields if isinstance(f.dataType, T.NumericType)}
+    measures = [c for frame in frames for c in frame.columns if c != key]
+    return stacked.groupBy(key).agg(
+        *[(F.coalesce(F.max(c), F.lit(0).cast(stacked.schema[c].dataType)) if c in numeric else F.max(c)).alias(c)
+          for c in measures]
+    )
+
+
 def weighted_counts(
     df: DataFrame, key: str, as_of, rate: float, count_name: str, weighted_name: str,
     quantity_weighted_name: str | None = None,
