@@ -141,7 +141,8 @@ def _importance_rows(imp: dict[str, float]) -> list[tuple[str, float, int]]:
     return [(f, imp[f], order.index(f) + 1) for f in FEATURES]
 
 
-def forest_feature_importances(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING) -> DataFrame:
+def forest_feature_importances(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING) -> DataFrame:
+    """Tuned over the full forest grid, as in ``forest_grid_search``, then refitted on the training rows."""
     pl = ProductLearning(spark, tables_dir)
     model = tuned_model(pl, "forest", tuning_plan)
     m = pl.holdout(model)
@@ -157,7 +158,8 @@ def boosted_feature_importances(spark: SparkSession, tables_dir: str, tuning_pla
     return spark.createDataFrame(rows, "feature string, importance double, rank int, test_r2 double, test_mae double")
 
 
-def huber_feature_weights(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING) -> DataFrame:
+def huber_feature_weights(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING) -> DataFrame:
+    """Tuned over the full huber grid, as in ``huber_grid_search``, then refitted on the training rows."""
     pl = ProductLearning(spark, tables_dir)
     model = tuned_model(pl, "huber", tuning_plan)
     coef = linear_coefficients(model, FEATURES)
