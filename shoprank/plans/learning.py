@@ -274,9 +274,8 @@ def all_time_product_popularity(spark: SparkSession, tables_dir: str, out: str |
     for family in tuning.FAMILY_ORDER:
         log.info("hold-out %s: R2=%s MAE=%s", family, metrics[family]["r2"], metrics[family]["mae"])
     log.info("chosen model %s; weights %s", chosen, weights.as_dict())
-    report = _comparison_frame(spark, metrics, chosen, rule).crossJoin(
-        spark.createDataFrame([tuple(weights.as_dict().values())],
-                              "w_purchases double, w_clicks double, w_wishlist double, w_cart double"))
+    report = _comparison_frame(spark, metrics, chosen, rule).withColumns(
+        {f"w_{name}": F.lit(float(value)) for name, value in weights.as_dict().items()})
     report.write.mode("overwrite").parquet(output_path(spark, "all_time_product_popularity_report"))
     scores = reliable_checkpoint(spark, all_time._scores(signals, "product_id", weights))
     write_ranked_csv(scores, out or output_path(spark, "all_time_product_popularity"), "popularity_score", "product_id")
