@@ -205,15 +205,15 @@ FAMILY_ORDER = ("forest", "boosted", "huber")
 ABSOLUTE_R2 = {"forest": True, "boosted": True, "huber": False}
 
 
-def selection_score(family: str, r2: float | None, rule: str = "reference") -> float | None:
+def selection_score(family: str, r2: float | None, rule: str = "default") -> float | None:
     """The number the choice maximises: absolute R² for tree models under the default rule,
     signed R² under ``rule='r2'``, negated MAE is handled by ``choose_model``."""
     if r2 is None:
         return None
-    return abs(r2) if rule == "reference" and ABSOLUTE_R2[family] else r2
+    return abs(r2) if rule == "default" and ABSOLUTE_R2[family] else r2
 
 
-def choose_model(metrics: dict[str, dict], rule: str = "reference") -> str:
+def choose_model(metrics: dict[str, dict], rule: str = "default") -> str:
     """Pick a family: highest selection score (or lowest MAE with ``rule='mae'``), ties in
     ``FAMILY_ORDER``."""
     best, best_value = None, None

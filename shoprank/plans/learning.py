@@ -231,7 +231,7 @@ def regressor_leaderboard(spark: SparkSession, tables_dir: str, k: int = 15, see
     return spark.createDataFrame(out, "model string, mean_r2 double, mean_mae double, mean_rmse double, rank int")
 
 
-def holdout_model_comparison(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING, rule: str = "reference") -> DataFrame:
+def holdout_model_comparison(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING, rule: str = "default") -> DataFrame:
     pl = ProductLearning(spark, tables_dir)
     metrics = {family: pl.holdout(tuned_model(pl, family, tuning_plan)) for family in tuning.FAMILY_ORDER}
     return _comparison_frame(spark, metrics, tuning.choose_model(metrics, rule), rule)
@@ -260,7 +260,7 @@ def importances_of(family: str, model) -> dict[str, float]:
 # ---- the main job -----------------------------------------------------------------------
 
 def all_time_product_popularity(spark: SparkSession, tables_dir: str, out: str | None = None, table: str | None = None,
-                                tuning_plan=tuning.QUICK_TUNING, rule: str = "reference") -> DataFrame:
+                                tuning_plan=tuning.QUICK_TUNING, rule: str = "default") -> DataFrame:
     """Raw logs to learned weights to a ranked all-time product popularity file and a keyed
     serving table; every output is rebuilt from the logs, so a rerun after a stop is safe."""
     logs = conformed_logs(spark, tables_dir)
