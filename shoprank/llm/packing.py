@@ -105,7 +105,7 @@ def word_coder(tokenizer: str, dtype: str) -> ChunkTable:
 
     if code(["ab cd\ne"]) != [b"".join(code(["ab", "cd", "e"]))]:
         raise ValueError("this tokenizer keeps blanks, so its texts can't be cut into words")
-    return ChunkTable(code)
+    return ChunkTable(code, limit=1_000_000)
 
 
 def _tokenised(tokenizer: str, dtype: str) -> Callable:
