@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from shoprank.sources.schemas import ORDER_LINE
 
 # Quoted strings (with backslash escapes), runs of letters, runs of anything else, or a lone
-# quote that opens a string never closed (a cut-off payload).
-TOKEN_PATTERN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[A-Za-z_]+|[^'"A-Za-z_]+|['"]"""
+# quote that opens a string never closed (a cut-off payload). Possessive, so that long strings take
+# no stack.
+TOKEN_PATTERN = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[A-Za-z_]+|[^'"A-Za-z_]+|['"]"""
 # A comma followed only by blanks and a closing bracket.
 TRAILING_COMMA = r",(\s*[\]}])"
 

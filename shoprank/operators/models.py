@@ -137,8 +137,13 @@ def forest(p: ForestParams) -> RandomForestRegressor:
     )
 
 
+#: Clicks, wishlist and cart signals.
+SIGNAL_FEATURES = 3
+
+
 def boosted(p: BoostedParams) -> GBTRegressor:
-    strategy = "all" if p.feature_fraction >= 1.0 else str(p.feature_fraction)
+    # As a whole number: of three features MLlib rounds a share of 0.7 up to all of them.
+    strategy = "all" if p.feature_fraction >= 1.0 else str(max(1, int(p.feature_fraction * SIGNAL_FEATURES)))
     return GBTRegressor(
         lossType="squared", maxDepth=_depth(p.max_depth), stepSize=p.learning_rate, maxIter=p.num_rounds,
         featureSubsetStrategy=strategy, seed=p.seed, maxMemoryInMB=1024,

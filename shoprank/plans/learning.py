@@ -387,3 +387,20 @@ def boosted_kfold_rmse(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     return spark.createDataFrame([(f, s, mean) for f, s in enumerate(scores)], "fold int, rmse double, mean_rmse double")
 
 
+# ---- smaller grids -------------------------------------------------------------------------
+
+def forest_small_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forests of 100 trees over the other settings of the grid, in 5 folds."""
+    grid, folds = tuning.QUICK_TUNING["forest"]
+    return forest_grid_search(spark, tables_dir, grid, folds)
+
+
+def huber_small_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Huber regressions of one iteration limit and tolerance over the other settings, in 5 folds."""
+    grid, folds = tuning.QUICK_TUNING["huber"]
+    return huber_grid_search(spark, tables_dir, grid, folds)
+
+
+def forest_small_grid_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature importances of the best forest of the smaller grid."""
+    return forest_feature_importances(spark, tables_dir, tuning.QUICK_TUNING)

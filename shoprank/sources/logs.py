@@ -35,7 +35,11 @@ def read_log(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", mu
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+            value = F.col(f"`{field.name}`")
+            if field.dataType.typeName() == "long":  # exports of columns with gaps write ids as 12.0
+                number = value.try_cast("decimal(38,18)")
+                value = F.when(number == F.floor(number), number)
+            cols.append(value.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)

@@ -29,12 +29,12 @@ BATCH_PREFIX = "batch="
 
 
 def log_stream(spark: SparkSession, source_dir: str, kind: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of one log (``<kind>*.parquet``) from ``source_dir`` by its declared schema."""
+    """Stream one log from ``source_dir`` by its declared schema: files ``<kind>*.parquet``, or the part
+    files of table folders of such a name."""
     return (
         spark.readStream.schema(LOG_SCHEMAS[kind])
-        .option("pathGlobFilter", f"{kind}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{kind}*.parquet")
     )
 
 

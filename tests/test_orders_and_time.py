@@ -104,3 +104,14 @@ def test_weight_edge_rates(spark):
     assert math.isclose(w[0], -1.485124, abs_tol=1e-6) and math.isclose(w[1], 50.49835, abs_tol=1e-5)
     with pytest.raises(ValueError):
         recency_weight("t", AS_OF, 0.5)
+
+
+def test_long_product_names_are_parsed(spark):
+    from pyspark.sql import functions as F
+
+    from shoprank.functions.payload import parse_products
+
+    name = "n" * 100_000
+    texts = [(f"[{{'product_id': 1, 'name': '{name}'}}]",), (f'[{{"product_id": 1, "name": "{name}"}}]',)]
+    parsed = spark.createDataFrame(texts, "products string").select(F.element_at(parse_products(F.col("products")), 1)["name"].alias("name"))
+    assert [r["name"] for r in parsed.collect()] == [name, name]

@@ -73,3 +73,13 @@ def test_daily_view_stream_counts_late_rows(spark, sf0001):
     views = all_time.conformed_logs(spark, sf0001).views
     want = sorted(map(tuple, jobs.daily_brand_views(views).collect()))
     assert got == want
+
+
+def test_streams_read_the_part_files_of_table_folders(spark, sf0001, tmp_path):
+    from shoprank.streaming.jobs import log_stream
+
+    views = spark.read.parquet(f"{sf0001}/product_viewed.parquet")
+    views.repartition(3).write.parquet(str(tmp_path / "product_viewed.parquet"))
+    stream = log_stream(spark, str(tmp_path), "product_viewed").writeStream.format("memory").queryName("streamed_views").trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert spark.table("streamed_views").count() == views.count()
