@@ -42,16 +42,17 @@ def literal_to_json(text: Column) -> Column:
 
 
 def wrap_and_parse(json_text: Column) -> Column:
-    """Parse rewritten text wrapped in one more array, so text after the closing bracket makes
-    the parse fail instead of being ignored."""
-    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(ORDER_LINE))
+    """Parse rewritten text as the first of two elements of an array, the second an empty list. Spark
+    ignores text after the last bracket, so a bracket too many in the payload loses the second."""
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit(",[]]")), T.ArrayType(ORDER_LINE))
 
 
 def readable_items(json_text: Column, wrapped: Column) -> Column:
     """The parsed list when the text is one JSON array whose elements are all objects, else NULL
     (a bare object is not taken for a list)."""
-    items = F.element_at(wrapped, 1)
-    ok = json_text.startswith("[") & (F.size(wrapped) == 1) & ~F.exists(items, lambda x: x.isNull())
+    items = F.try_element_at(wrapped, F.lit(1))
+    whole = (F.size(wrapped) == 2) & (F.size(F.try_element_at(wrapped, F.lit(2))) == 0)
+    ok = json_text.startswith("[") & whole & ~F.exists(items, lambda x: x.isNull())
     return F.when(ok, items)
 
 

@@ -56,8 +56,8 @@ def explode_order_lines(parsed: DataFrame) -> DataFrame:
     ``inline`` Spark infers a not-null filter on the list and pushes it below the parse,
     which would evaluate the payload rewrite once more for the filter.
     """
-    exploded = parsed.select("order_id", "event_time", F.posexplode_outer("items").alias("_pos", "_item"))
-    return exploded.where(F.col("_pos").isNotNull()).select("order_id", "event_time", "_item.*")
+    exploded = parsed.select("order_id", "event_time", "received_at", F.posexplode_outer("items").alias("_pos", "_item"))
+    return exploded.where(F.col("_pos").isNotNull()).select("order_id", "event_time", "received_at", "_item.*")
 
 
 def _missing(value: Column, numeric: bool) -> Column:
@@ -80,10 +80,12 @@ def integral_id(text: Column) -> Column:
 
 
 def repair_line_fields(lines: DataFrame) -> DataFrame:
+    """Typed and repaired lines, with the time their order was received."""
     quantity = _pick("quantity", "item_quantity", numeric=True).try_cast("double")
     return lines.select(
         "order_id",
         "event_time",
+        "received_at",
         integral_id(_pick("product_id", "item_id", numeric=True)).alias("product_id"),
         _pick("brand", "item_brand").alias("brand"),
         _pick("name", "item_name").alias("name"),

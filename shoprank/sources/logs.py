@@ -20,7 +20,11 @@ def table_path(tables_dir: str, kind: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
-    """Read one raw log by its declared schema; columns are matched by name."""
+    """Read one raw log by its declared schema; columns are matched by name.
+
+    In CSV empty text is NULL. The files of a CSV folder must have the same columns in the same order,
+    else reading fails.
+    """
     schema = LOG_SCHEMAS[kind]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -29,7 +33,7 @@ def read_log(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", mu
     # multiLine makes a file unsplittable; only turn it on for payloads with raw newlines.
     raw = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-        .option("mode", "PERMISSIVE").csv(path)
+        .option("mode", "PERMISSIVE").option("enforceSchema", False).csv(path)
     )
     present = set(raw.columns)
     cols = []
@@ -39,6 +43,8 @@ def read_log(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", mu
             if field.dataType.typeName() == "long":  # exports of columns with gaps write ids as 12.0
                 number = value.try_cast("decimal(38,18)")
                 value = F.when(number == F.floor(number), number)
+            elif field.dataType.typeName() == "string":
+                value = F.nullif(value, F.lit(""))
             cols.append(value.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
