@@ -8,7 +8,6 @@ search run concurrently from a thread pool, and only metrics and importances rea
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +20,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprank.session import checkpoint_dir
+from shoprank.session import checkpoint_dir, reliable_checkpoint
 
 FEATURES_COL = "features"
 LABEL_COL = "label"
@@ -30,6 +29,7 @@ MLLIB_MAX_DEPTH = 30
 # Concurrent fits of a search. Each fit of a per-key table is bound by the latency of its
 # many small jobs, so more fits than cores in flight keep the executors busy.
 PARALLELISM = 16
+TRAINING_PARTITIONS = 2
 
 
 # ---- hashed splits and folds ------------------------------------------------------------
@@ -62,11 +62,12 @@ def assemble(df: DataFrame, features: Sequence[str], label: str, keep: Sequence[
 
 
 def compact(df: DataFrame) -> DataFrame:
-    """Cache a training table in few partitions: it holds one row per key, so it is small, and
-    each MLlib pass over it then runs as few tasks."""
-    n = df.count()
-    parts = max(1, math.ceil(n / 200_000))
-    return df.coalesce(parts).cache()
+    """Cache a training table, which has one row per key, in few partitions, so that each MLlib pass runs few tasks.
+
+    The rows are checkpointed first, or the aggregates that make them would run in those few tasks
+    too. MLlib draws samples by partition, so their number does not depend on the data.
+    """
+    return reliable_checkpoint(df.sparkSession, df).coalesce(TRAINING_PARTITIONS).cache()
 
 
 # ---- metrics ----------------------------------------------------------------------------

@@ -217,7 +217,7 @@ def serving_table(scores: DataFrame, signals: DataFrame, key: str) -> DataFrame:
 
 def product_serving_rows(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Serving rows of the fixed-weight product scores, upserted by ``product_id``."""
-    signals = signals_of(conformed_logs(spark, tables_dir), "product_id")
+    signals = reliable_checkpoint(spark, signals_of(conformed_logs(spark, tables_dir), "product_id"))
     scores = _scores(signals, "product_id", fixed_weights(FIXED_IMPORTANCES, W_PURCHASE))
     rows = reliable_checkpoint(spark, serving_table(scores, signals, "product_id"))
     upsert_by_key(spark, rows, table or output_path(spark, "product_serving_table"), "product_id")

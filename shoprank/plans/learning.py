@@ -44,7 +44,9 @@ IMPORTANCE_NAMES = ("clicks", "wishlist", "cart")
 # ---- the product training table, split and folds ----------------------------------------
 
 def _product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_time.product_training_table(spark, tables_dir)
+    """The training table from checkpointed signals, as scaling reads them twice."""
+    signals = reliable_checkpoint(spark, all_time.signals_of(conformed_logs(spark, tables_dir), "product_id"))
+    return all_time.training_table(signals, "product_id")
 
 
 def product_train_test_split(spark: SparkSession, tables_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -65,8 +67,8 @@ class ProductLearning:
         base = table if table is not None else _product_table(spark, tables_dir)
         data = assemble(assign_split(base, "product_id", TEST_SHARE, seed), FEATURES, LABEL, keep=("product_id", "split"))
         self.data = compact(data)
-        self.train = compact(self.data.where(F.col("split") == "train").drop("split"))
-        self.test = compact(self.data.where(F.col("split") == "test").drop("split"))
+        self.train = self.data.where(F.col("split") == "train").drop("split").cache()
+        self.test = self.data.where(F.col("split") == "test").drop("split").cache()
         self.n_train = self.train.count()
         if self.n_train == 0:
             raise ValueError("the product training table has no training rows")
@@ -257,6 +259,13 @@ def importances_of(family: str, model) -> dict[str, float]:
     return imp
 
 
+def _report_weights(spark: SparkSession, job: str, importances: dict[str, float], weights) -> None:
+    """Write the importances and weights behind the scores of ``job`` as the table ``<job>_report``."""
+    rows = [(signal, importances.get(signal), weight) for signal, weight in weights.as_dict().items()]
+    report = spark.createDataFrame(rows, "signal string, importance double, weight double")
+    report.coalesce(1).write.mode("overwrite").parquet(output_path(spark, f"{job}_report"))
+
+
 # ---- the main job -----------------------------------------------------------------------
 
 def all_time_product_popularity(spark: SparkSession, tables_dir: str, out: str | None = None, table: str | None = None,
@@ -293,7 +302,7 @@ def all_time_brand_popularity(spark: SparkSession, tables_dir: str, model: str =
     estimator = {"forest": forest(ForestParams()), "boosted": boosted(BoostedParams()), "huber": huber(HuberParams(), n)}[model]
     imp = importances_of(model, fit(estimator, data))
     weights = fixed_weights(imp, W_PURCHASE_BRAND)
-    log.info("brand importances %s; weights %s", imp, weights.as_dict())
+    _report_weights(spark, "all_time_brand_popularity", imp, weights)
     scores = all_time._scores(signals, "brand", weights)
     return rescale_score(scores) if model in ("boosted", "huber") else scores
 
@@ -321,33 +330,33 @@ def _fit_brand_boosted(data: DataFrame):
     return fit(boosted(BoostedParams()), train)
 
 
-def _scored_by_splits(spark, signals, features, label, score_fn):
+def _scored_by_splits(spark, job, signals, features, label, score_fn):
     data = _brand_model_table(signals, features, label)
     model = _fit_brand_boosted(data)
     imp, _ = _split_count_weights(spark, model, features)
     weights = fixed_weights(imp, W_PURCHASE)
-    log.info("split-count importances %s; weights %s", imp, weights.as_dict())
+    _report_weights(spark, job, imp, weights)
     return score_fn(signals, weights)
 
 
 def fortnightly_brand_popularity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     signals = reliable_checkpoint(spark, windowed.brand_signals_14_days(spark, tables_dir, as_of, days))
-    return _scored_by_splits(spark, signals, WINDOW_FEATURES, LABEL, lambda s, w: windowed.window_scores(s, "brand", w))
+    return _scored_by_splits(spark, "fortnightly_brand_popularity", signals, WINDOW_FEATURES, LABEL, lambda s, w: windowed.window_scores(s, "brand", w))
 
 
 def monthly_brand_popularity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, months: int = 1) -> DataFrame:
     signals = reliable_checkpoint(spark, windowed.brand_signals_1_month(spark, tables_dir, as_of, months))
-    return _scored_by_splits(spark, signals, WINDOW_FEATURES, LABEL, lambda s, w: windowed.window_scores(s, "brand", w))
+    return _scored_by_splits(spark, "monthly_brand_popularity", signals, WINDOW_FEATURES, LABEL, lambda s, w: windowed.window_scores(s, "brand", w))
 
 
 def recency_brand_popularity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, rate: float = DECAY_RATE) -> DataFrame:
     signals = reliable_checkpoint(spark, recency.brand_weighted_signals(spark, tables_dir, as_of, rate))
-    return _scored_by_splits(spark, signals, WEIGHTED_FEATURES, "weighted_unique_purchases",
+    return _scored_by_splits(spark, "recency_brand_popularity", signals, WEIGHTED_FEATURES, "weighted_unique_purchases",
                              lambda s, w: recency.weighted_scores(s, "brand", w))
 
 
 def _fortnight_table(spark, tables_dir, as_of):
-    signals = windowed.brand_signals_14_days(spark, tables_dir, as_of)
+    signals = reliable_checkpoint(spark, windowed.brand_signals_14_days(spark, tables_dir, as_of))
     return _brand_model_table(signals, WINDOW_FEATURES, LABEL)
 
 

@@ -3,14 +3,13 @@ category lookup, log profiles and view statistics."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoprank.functions.time import age_days, recency_weight
 from shoprank.operators.orders import brand_category_lookup as _brand_category_lookup
-from shoprank.operators.orders import lines_of_parsed, parse_orders, rejected_of_parsed
+from shoprank.operators.orders import backfill_category, lines_of_parsed, parse_orders, rejected_of_parsed
 from shoprank.operators.orders import rejected_order_payloads as _rejected
 from shoprank.operators.profile import column_profile, distinct_count, value_counts
 from shoprank.plans.inputs import conformed_logs
@@ -19,8 +18,6 @@ from shoprank.sources.logs import read_stored
 from shoprank.sources.schemas import LOG_SCHEMAS
 from shoprank.sources.sinks import replace_table
 
-log = logging.getLogger(__name__)
-
 from shoprank.plans.defaults import AS_OF, DECAY_RATE
 
 
@@ -49,32 +46,34 @@ def completed_order_lines(
     spark: SparkSession, tables_dir: str, out: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Repaired order lines, written as a table; unreadable payloads go to the quarantine table."""
-    logs = conformed_logs(spark, tables_dir)
+    logs, target = conformed_logs(spark, tables_dir), out or output_path(spark, "completed_order_lines")
     # Both tables come from one parse of each payload, the costliest step of the job; a lost
     # executor's share of the persisted parse is recomputed from its lineage.
     parsed = parse_orders(logs.orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_quarantine(spark, rejected_of_parsed(parsed), quarantine or output_path(spark, "rejected_order_payloads"))
-        return replace_table(spark, lines_of_parsed(parsed, logs.views), out or output_path(spark, "completed_order_lines"))
+        # Stored first, the lookup has a known size, so a small one is broadcast and no line is shuffled.
+        lookup = replace_table(spark, _brand_category_lookup(logs.views), f"{target}_categories")
+        return replace_table(spark, backfill_category(lines_of_parsed(parsed, None), lookup), target)
     finally:
         parsed.unpersist()
 
 
 def quarantine_orders(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
-    """Write unreadable payloads to the quarantine table and report how many there are."""
+    """Write unreadable payloads to the quarantine table, and their number to the table ``<path>_count``."""
     return _write_quarantine(spark, _rejected(orders), path)
 
 
 def _write_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> DataFrame:
     written = replace_table(spark, rejected, path)
-    log.info("quarantined %d orders with unreadable payloads in %s", written.count(), path)
+    written.agg(F.count(F.lit(1)).alias("rejected_orders")).write.mode("overwrite").parquet(f"{path}_count")
     return written
 
 
 def rejected_order_payloads(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Orders with a present but unreadable payload, written to the quarantine table.
 
-    The number of rejected orders is logged when the table is written.
+    Their number goes to a table beside it, whose name ends in ``_count``.
     """
     orders = conformed_logs(spark, tables_dir).orders
     return quarantine_orders(spark, orders, out or output_path(spark, "rejected_order_payloads"))

@@ -17,7 +17,7 @@ from shoprank.operators.scoring import fixed_weights, score_signals
 from shoprank.operators.signals import cart_totals, click_counts, join_signals, purchase_totals, wishlist_add_totals
 from shoprank.plans.defaults import AS_OF, EARLIER_AS_OF, FIXED_IMPORTANCES, W_PURCHASE, WINDOW_DAYS, WINDOW_MONTHS
 from shoprank.plans.inputs import Conformed, conformed_logs
-from shoprank.session import output_path
+from shoprank.session import output_path, reliable_checkpoint
 from shoprank.sources.logs import load_logs
 from shoprank.operators.conform import conform_cart, conform_orders, conform_views, conform_wishlist
 from shoprank.sources.sinks import overwrite_keyed_table, upsert_by_key
@@ -120,7 +120,8 @@ def upsert_brand_scores(
 
     def run(at: str) -> DataFrame:
         scores = brand_popularity_14_days_fixed_weights(spark, tables_dir, at)
-        return scores.select("brand", F.lit(at).cast("timestamp_ntz").alias("as_of"), *WINDOW_SCORE_COLUMNS)
+        rows = scores.select("brand", F.lit(at).cast("timestamp_ntz").alias("as_of"), *WINDOW_SCORE_COLUMNS)
+        return reliable_checkpoint(spark, rows)  # an upsert reads them twice
 
     overwrite_keyed_table(spark, run(earlier_as_of), path)
     return upsert_by_key(spark, run(as_of), path, "brand")
