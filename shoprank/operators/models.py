@@ -67,7 +67,7 @@ def compact(df: DataFrame) -> DataFrame:
     The rows are checkpointed first, or the aggregates that make them would run in those few tasks
     too. MLlib draws samples by partition, so their number does not depend on the data.
     """
-    return reliable_checkpoint(df.sparkSession, df).coalesce(TRAINING_PARTITIONS).cache()
+    return reliable_checkpoint(df.sparkSession, df).repartition(TRAINING_PARTITIONS).cache()
 
 
 # ---- metrics ----------------------------------------------------------------------------

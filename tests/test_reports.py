@@ -26,7 +26,7 @@ def test_reported_weights_reproduce_the_brand_scores(spark, sf001):
 
 def test_training_rows_are_not_aggregated_in_few_tasks(spark):
     table = compact(spark.range(1000).groupBy((F.col("id") % 50).alias("k")).count())
-    assert table.rdd.getNumPartitions() <= TRAINING_PARTITIONS
+    assert table.rdd.getNumPartitions() == TRAINING_PARTITIONS
     assert "Aggregate" not in table._jdf.queryExecution().executedPlan().toString()
     assert table.count() == 50
 
