@@ -5,8 +5,9 @@ import random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from shoprank.llm import exact_dedup, host_quality, language_id, line_dedup, packing, personal_data, piece_codec, sharding, simhash
+from shoprank.llm import context_mixing, exact_dedup, host_quality, language_id, line_dedup, packing, personal_data, piece_codec, sharding, simhash
 
 SHARED = "This line stands in many of the texts"
 # Texts, addresses and numbers are made up for the tests.
@@ -119,3 +120,22 @@ def test_languages_of_texts():
     found = language_id.label_texts([None, "12 34", "that thing " * 300, "nicht das"], packed)
     assert [x for x, _ in found] == ["und", "und", "en", "de"] and all(0 <= s <= 1 for _, s in found)
 
+
+def test_scores_beat_word_frequencies_in_mixed_languages(spark):
+    """Texts of invented words from two languages; the language of a held-out text is not given."""
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(300)] for lang, letters in (("a", "abcdefg"), ("b", "uvwxyzé"))}
+    texts = [(i, " ".join(rng.choices(words["ab"[i % 2]], k=80)), "ab"[i % 2] if i % 5 else None) for i in range(300)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    held_out = F.col("doc_id") >= 270
+    found = context_mixing.score(rows, held_out, F.col("lang")).where("held_out").agg(F.count("*"), F.sum("score"), F.sum("base_score")).first()
+    alone = context_mixing.score(rows, held_out).where("held_out").agg(F.sum("score")).first()[0]
+    assert found[0] == 30 and found[1] > found[2] and found[1] > alone
+
+
+def test_scores_of_odd_rows(docs, spark):
+    found = context_mixing.score(docs, F.lit(False), F.col("lang")).collect()
+    assert len(found) == len(TEXTS) + 2 and all(r.score < 0 and r.n_known == r.n_tokens for r in found)
+    assert {r.n_tokens for r in found if r.doc_id in (0, 1, 2)} == {1}
+    assert context_mixing.score(docs.where("false"), F.lit(False)).count() == 0
+    assert all(r.n_known == 0 for r in context_mixing.score(docs, F.lit(True)).collect())
