@@ -7,12 +7,13 @@ random order of the corpus, which is cut into shards whose row counts differ by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoprank.llm.corpus import read_documents
+from shoprank.llm.corpus import read_documents, settle
 
 BUCKET_BYTES = 8 << 20
+RUN_BUCKETS = 4096
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -30,8 +31,12 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
     scattered = docs.select(F.struct(*columns).alias("row"), F.xxhash64(F.lit(seed), *columns).alias("draw"))
     scattered = scattered.withColumn("bucket", F.pmod("draw", F.lit(n_buckets)))
 
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = scattered.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    # Running sums within runs of buckets, and over the runs, so that no task gets all buckets.
+    counts = settle(scattered.groupBy("bucket").count().withColumn("run", F.expr(f"bucket div {RUN_BUCKETS}")))
+    runs = counts.groupBy("run").agg(F.sum("count").alias("count"))
+    runs = runs.select("run", _sum_before(Window.orderBy("run")).alias("run_start"))
+    within = counts.select("run", "bucket", _sum_before(Window.partitionBy("run").orderBy("bucket")).alias("start"))
+    starts = within.join(runs, "run").select("bucket", (F.col("run_start") + F.col("start")).alias("start"))
     # Collecting after the shuffle keeps a map task from holding its whole input; the sort makes
     # a repeated attempt of a task shuffle the same list.
     buckets = scattered.repartition("bucket").groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("draw", "row"))).alias("records"))
@@ -43,6 +48,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
     return placed.select("row", F.col("shard").cast("int").alias("shard"), (F.col("place") - first).alias("slot"))
 
 
+def _sum_before(window: WindowSpec) -> Column:
+    return F.coalesce(F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def write_shards(shards: DataFrame, path: str) -> None:
     """Write the shards to ``path``, a folder each, every file in slot order."""
     shards.select("row.*", "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
