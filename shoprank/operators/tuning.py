@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprank.operators.models import (
-    LABEL_COL, BoostedParams, ForestParams, HuberParams, boosted, fit, forest, huber, metrics_row,
+    LABEL_COL, BoostedParams, ForestParams, HuberParams, boosted, forest, huber, metrics_row,
     PARALLELISM, run_parallel,
 )
 
@@ -47,9 +47,33 @@ def huber_random_grid(n: int = 10, seed: int = 123) -> list[HuberParams]:
     return random.Random(seed).sample(HUBER_GRID, n)
 
 
-def _fold_frames(data: DataFrame, folds: DataFrame, key: str, repeat: int, fold: int):
-    tagged = data.join(folds.where(F.col("repeat") == repeat).select(key, "fold"), key)
-    return tagged.where(F.col("fold") != fold).drop("fold"), tagged.where(F.col("fold") == fold).drop("fold")
+class FoldedTable:
+    """A training table with the fold of each row, joined and counted once for all fits over it."""
+
+    def __init__(self, data: DataFrame, folds: DataFrame, key: str):
+        self.rows = data.join(folds.select(key, "repeat", "fold"), key).cache()
+        self.sizes = {(r["repeat"], r["fold"]): r["count"] for r in self.rows.groupBy("repeat", "fold").count().collect()}
+
+    def train_size(self, fold: int, repeat: int = 1) -> int:
+        """Number of rows outside the fold; 0 if the fold itself is empty, as there is nothing to score then."""
+        if (repeat, fold) not in self.sizes:
+            return 0
+        return sum(n for (r, f), n in self.sizes.items() if r == repeat and f != fold)
+
+    def split(self, fold: int, repeat: int = 1) -> tuple[DataFrame, DataFrame]:
+        """Training and test rows."""
+        rows, inside = self.rows.where(F.col("repeat") == repeat), F.col("fold") == fold
+        return rows.where(~inside).drop("repeat", "fold"), rows.where(inside).drop("repeat", "fold")
+
+    def score(self, make: Callable, fold: int, repeat: int = 1) -> dict | None:
+        """Test metrics of the estimator that ``make`` returns for a number of training rows."""
+        if not (n := self.train_size(fold, repeat)):
+            return None
+        train, test = self.split(fold, repeat)
+        return metrics_row(make(n).fit(train).transform(test))
+
+
+NO_SCORE = {"n": 0, "r2": None, "mae": None, "rmse": None}
 
 
 def _r2_from_mse(mse: float | None, test: DataFrame) -> float | None:
@@ -71,8 +95,10 @@ FOREST_TREES_IN_FLIGHT = 4000
 
 def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Sequence, k: int, repeat: int = 1,
                 parallelism: int = PARALLELISM) -> dict:
-    """R² (and MAE, RMSE) of every (combination, fold): {(index, fold): metrics}."""
-    fit_of = {}
+    """R² (and MAE, RMSE) of every (combination, fold): {(index, fold): metrics}.
+
+    ``make`` takes a combination and the number of training rows."""
+    table, fit_of = FoldedTable(data, folds, key), {}
     for i, p in enumerate(params):
         fit_of.setdefault(p.mllib_key() if hasattr(p, "mllib_key") else p, []).append(i)
     batches = defaultdict(lambda: ([], []))
@@ -81,10 +107,7 @@ def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Seque
         tasks, labels = batches[_concurrent_fits(p, parallelism)]
         for f in range(k):
             def task(p=p, f=f):
-                train, test = _fold_frames(data, folds, key, repeat, f)
-                if test.isEmpty() or train.isEmpty():
-                    return {"n": 0, "r2": None, "mae": None, "rmse": None}
-                return metrics_row(fit(make(p), train).transform(test))
+                return table.score(lambda n: make(p, n), f, repeat) or NO_SCORE
             tasks.append(task)
             labels.append((indices, f))
     out = {}
@@ -98,7 +121,7 @@ def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Seque
 def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[BoostedParams], k: int,
                         parallelism: int = PARALLELISM) -> dict:
     """As ``fold_scores`` for boosted trees, one fit per round-free setting and fold."""
-    groups = defaultdict(list)
+    table, groups = FoldedTable(data, folds, key), defaultdict(list)
     for i, p in enumerate(params):
         groups[replace(p, num_rounds=0)].append(i)
     tasks, labels = [], []
@@ -106,10 +129,10 @@ def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Seq
         most = max(params[i].num_rounds for i in indices)
         for f in range(k):
             def task(base=base, most=most, f=f, indices=indices):
-                train, test = _fold_frames(data, folds, key, 1, f)
-                if test.isEmpty() or train.isEmpty():
+                if not table.train_size(f):
                     return {i: None for i in indices}
-                model = fit(boosted(replace(base, num_rounds=most)), train)
+                train, test = table.split(f)
+                model = boosted(replace(base, num_rounds=most)).fit(train)
                 errors = model.evaluateEachIteration(test, "squared")
                 return {i: _r2_from_mse(errors[params[i].num_rounds - 1], test) for i in indices}
             tasks.append(task)
@@ -122,11 +145,11 @@ def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Seq
 
 
 def huber_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[HuberParams], k: int,
-                      n_rows: int, parallelism: int = PARALLELISM) -> dict:
+                      parallelism: int = PARALLELISM) -> dict:
     """As ``fold_scores`` for Huber regression, with one fit per fold at the largest iteration
     limit of each otherwise equal group; a smaller limit gets its own fit only when that fit
     ran past it."""
-    groups = defaultdict(list)
+    table, groups = FoldedTable(data, folds, key), defaultdict(list)
     for i, p in enumerate(params):
         groups[replace(p, max_iter=0)].append(i)
     tasks, labels = [], []
@@ -134,13 +157,13 @@ def huber_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Seque
         limits = sorted({params[i].max_iter for i in indices}, reverse=True)
         for f in range(k):
             def task(base=base, limits=limits, f=f, indices=indices):
-                train, test = _fold_frames(data, folds, key, 1, f)
-                if test.isEmpty() or train.isEmpty():
-                    return {i: {"n": 0, "r2": None, "mae": None, "rmse": None} for i in indices}
+                if not (n := table.train_size(f)):
+                    return {i: NO_SCORE for i in indices}
+                train, test = table.split(f)
                 by_limit, model = {}, None
                 for limit in limits:
                     if model is None or model.summary.totalIterations > limit:
-                        model = fit(huber(replace(base, max_iter=limit), n_rows), train)
+                        model = huber(replace(base, max_iter=limit), n).fit(train)
                         metrics = metrics_row(model.transform(test))
                     by_limit[limit] = metrics
                 return {i: by_limit[params[i].max_iter] for i in indices}
@@ -180,16 +203,16 @@ def search_rows(params: Sequence, means: Sequence[float | None], best: int, colu
     return rows
 
 
-def tune(data: DataFrame, folds: DataFrame, key: str, family: str, grid: Sequence, k: int, n_rows: int,
+def tune(data: DataFrame, folds: DataFrame, key: str, family: str, grid: Sequence, k: int,
          parallelism: int = PARALLELISM):
     """Cross-validate ``grid`` for ``family`` ('forest', 'boosted' or 'huber'); returns the
     mean R² of each combination and the index of the best one."""
     if family == "boosted":
         scores = boosted_fold_scores(data, folds, key, grid, k, parallelism)
     elif family == "forest":
-        scores = fold_scores(data, folds, key, forest, grid, k, parallelism=parallelism)
+        scores = fold_scores(data, folds, key, lambda p, n: forest(p), grid, k, parallelism=parallelism)
     elif family == "huber":
-        scores = huber_fold_scores(data, folds, key, grid, k, n_rows, parallelism)
+        scores = huber_fold_scores(data, folds, key, grid, k, parallelism)
     else:
         raise ValueError(f"unknown family {family!r}")
     means = mean_scores(scores, len(grid), k)

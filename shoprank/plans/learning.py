@@ -77,7 +77,7 @@ class ProductLearning:
         return assign_folds(self.train, "product_id", k, repeats, self.seed).cache()
 
     def tune(self, family: str, grid: Sequence, k: int):
-        means, best = tuning.tune(self.train, self.folds(k), "product_id", family, grid, k, self.n_train)
+        means, best = tuning.tune(self.train, self.folds(k), "product_id", family, grid, k)
         return means, best
 
     def refit(self, family: str, params):
@@ -182,16 +182,10 @@ def ridge_coefficients(spark: SparkSession, tables_dir: str, alpha: float = 1.0)
 
 def repeated_kfold_scores(spark: SparkSession, tables_dir: str, k: int = 10, repeats: int = 10, seed: int = SEED) -> DataFrame:
     pl = ProductLearning(spark, tables_dir, seed)
-    folds = pl.folds(k, repeats)
-    params = HuberParams()
+    table = tuning.FoldedTable(pl.train, pl.folds(k, repeats), "product_id")
 
     def task(r, f):
-        def run():
-            train, test = tuning._fold_frames(pl.train, folds, "product_id", r, f)
-            if test.isEmpty() or train.isEmpty():
-                return None
-            return metrics_row(fit(huber(params, pl.n_train), train).transform(test))["r2"]
-        return run
+        return lambda: (table.score(lambda n: huber(HuberParams(), n), f, r) or tuning.NO_SCORE)["r2"]
 
     keys = [(r, f) for r in range(1, repeats + 1) for f in range(k)]
     scores = run_parallel([task(r, f) for r, f in keys])
@@ -205,17 +199,11 @@ def repeated_kfold_scores(spark: SparkSession, tables_dir: str, k: int = 10, rep
 def regressor_leaderboard(spark: SparkSession, tables_dir: str, k: int = 15, seed: int = SEED) -> DataFrame:
     """Every family with default settings, cross-validated on all training-table rows."""
     data = compact(assemble(_product_table(spark, tables_dir), FEATURES, LABEL, keep=("product_id",)))
-    n = data.count()
-    folds = assign_folds(data, "product_id", k, 1, seed).cache()
-    families = family_defaults(n)
+    table = tuning.FoldedTable(data, assign_folds(data, "product_id", k, 1, seed), "product_id")
+    families = list(family_defaults(1))
 
     def task(name, f):
-        def run():
-            train, test = tuning._fold_frames(data, folds, "product_id", 1, f)
-            if test.isEmpty() or train.isEmpty():
-                return None
-            return metrics_row(fit(families[name].copy(), train).transform(test))
-        return run
+        return lambda: table.score(lambda n: family_defaults(n)[name], f)
 
     keys = [(name, f) for name in families for f in range(k)]
     results = dict(zip(keys, run_parallel([task(nm, f) for nm, f in keys])))
@@ -380,15 +368,10 @@ def boosting_round_curve(spark: SparkSession, tables_dir: str, as_of: str = AS_O
 
 def boosted_kfold_rmse(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, k: int = 10, seed: int = SEED) -> DataFrame:
     data = _fortnight_table(spark, tables_dir, as_of).drop("split")
-    folds = assign_folds(data, "brand", k, 1, seed).cache()
+    table = tuning.FoldedTable(data, assign_folds(data, "brand", k, 1, seed), "brand")
 
     def task(f):
-        def run():
-            train, test = tuning._fold_frames(data, folds, "brand", 1, f)
-            if test.isEmpty() or train.isEmpty():
-                return None
-            return metrics_row(fit(boosted(BoostedParams()), train).transform(test))["rmse"]
-        return run
+        return lambda: (table.score(lambda n: boosted(BoostedParams()), f) or tuning.NO_SCORE)["rmse"]
 
     scores = run_parallel([task(f) for f in range(k)])
     vals = [s for s in scores if s is not None]
