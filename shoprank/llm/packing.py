@@ -180,12 +180,15 @@ def pack_mixture(docs: DataFrame, tokenizer: str, targets: dict[str, float] | No
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` by the word vocabulary, with a checksum in place of the ids."""
+    """The pieces of ``docs`` by the word vocabulary, with their ids."""
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = pack_mixture(docs, file.read())
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+        return pack_mixture(docs, file.read())
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens, each with the corpus's mixture of sources."""
-    return packed_documents(read_documents(spark, tables_dir))
+    """All documents packed into sequences of 4,096 tokens, each with the corpus's mixture of sources.
+
+    A checksum stands in place of the ids.
+    """
+    pieces = packed_documents(read_documents(spark, tables_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoprank.llm import context_mixing, exact_dedup, host_quality, language_id, line_dedup, packing, personal_data, piece_codec, sharding, simhash
 
 SHARED = "This line stands in many of the texts"
@@ -79,6 +80,16 @@ def test_packing_fills_windows_with_the_mixture():
     assert all(abs(n - share) <= 1 for _, n, q in taken[3] for share in [[500, 400, 100][q]])
 
 
+def test_the_last_stage_keeps_the_tokens(docs, spark):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    _, stage = corpus_pipeline.STAGES[-1]
+    pieces = sorted((r.start, bytes(r.ids)) for r in stage(spark, docs, "").where("doc_id = 9").collect())
+    ids = [int.from_bytes(x[i : i + 4], "little") for _, x in pieces for i in range(0, len(x), 4)]
+    assert ids == [*model.encode(TEXTS[9], add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_near_fingerprints_are_connected(spark):
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(30)}
