@@ -43,7 +43,7 @@ KINDS = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) between 9 and 15"),
 )
 #: What may be an identifier: letters, digits, hyphens and underscores with a digit among them.
-IDENTIFIER = Kind("identifier", "[0-9]{2}", r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+", f"length({DIGITS}) >= 4")
+IDENTIFIER = Kind("identifier", "[0-9]", r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+", f"length({DIGITS}) >= 4")
 #: The two words before an entity, with their punctuation, are its pattern.
 CONTEXT = r"(\S+\s+\S+?)\s*$"
 CONTEXT_CHARS = 64

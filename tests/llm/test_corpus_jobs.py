@@ -57,6 +57,12 @@ def test_context_announces_unseen_identifiers(spark):
     assert {r.doc_id: r.text for r in personal_data.redact(rows).collect()}[99] == "my contact is <identifier>, page 1234"
 
 
+def test_identifiers_need_no_adjacent_digits(spark):
+    known = [(i, f"my contact is u{i}@mail.org", None, None, None, None) for i in range(20)]
+    rows = spark.createDataFrame([*known, (99, "my contact is K2a0b8c1", None, None, None, None)], SCHEMA)  # made up for the test
+    assert {r.doc_id: r.text for r in personal_data.redact(rows).collect()}[99] == "my contact is <identifier>"
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 
