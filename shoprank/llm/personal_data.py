@@ -99,20 +99,28 @@ def learn_patterns(spans: DataFrame, rounds: int = 3, min_seeds: int = 3, min_co
 
     In each round a pattern gets the mean confidence of the different identifiers that follow it
     (seeds have 1, and one unknown is added to each pattern), and an identifier that of its best pattern.
-    Patterns of fewer than ``min_seeds`` different seeds are not used.
+    A pattern is used once at least ``min_seeds`` different seeds or identifiers of ``min_confidence``
+    follow it. While new patterns come in this way, ``rounds`` start anew.
     """
     pattern = F.lower(F.regexp_extract("span.before", CONTEXT, 1))
     seen = spans.select(F.explode(F.concat("base", "candidates")).alias("span")).select(
         F.regexp_replace(pattern, r"\s+", " ").alias("pattern"), F.xxhash64("span.value").alias("entity"), (F.col("span.kind") != IDENTIFIER.name).cast("double").alias("seed")
     )
-    edges = seen.where("pattern != ''").groupBy("pattern", "entity").agg(F.max("seed").alias("seed"))
-    supported = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= min_seeds).select("pattern")
-    edges = settle(edges.join(supported, "pattern")).withColumn("trust", F.col("seed"))
-    for _ in range(rounds):
-        scored = edges.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"))
-        known = edges.select("pattern", "entity", "seed").join(scored, "pattern")
-        best = known.groupBy("entity").agg(F.max("confidence").alias("best"))
-        edges = settle(edges.select("pattern", "entity", "seed").join(best, "entity").withColumn("trust", F.greatest("seed", "best")))
+    edges = settle(seen.where("pattern != ''").groupBy("pattern", "entity").agg(F.max("seed").alias("seed")))
+    # A pattern before fewer different entities can never be used.
+    possible = edges.groupBy("pattern").agg(F.count("*").alias("entities")).where(F.col("entities") >= min_seeds).select("pattern")
+    edges = settle(edges.join(possible, "pattern")).withColumn("trust", F.col("seed"))
+    used, left = 0, rounds
+    while left:
+        backed = F.count_if((F.col("seed") == 1) | (F.col("trust") >= min_confidence))
+        scored = edges.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"), backed.alias("backed"))
+        scored = settle(scored.where(F.col("backed") >= min_seeds).select("pattern", "confidence"))
+        before, used = used, scored.count()
+        left = (rounds if used > before else left) - 1
+        if not used or not left:
+            break
+        best = edges.select("pattern", "entity").join(scored, "pattern").groupBy("entity").agg(F.max("confidence").alias("best"))
+        edges = settle(edges.select("pattern", "entity", "seed").join(best, "entity", "left").withColumn("trust", F.greatest("seed", F.coalesce("best", F.lit(0.0)))))
     return scored.where(F.col("confidence") >= min_confidence)
 
 

@@ -57,6 +57,14 @@ def test_context_announces_unseen_identifiers(spark):
     assert {r.doc_id: r.text for r in personal_data.redact(rows).collect()}[99] == "my contact is <identifier>, page 1234"
 
 
+def test_found_identifiers_bring_in_new_contexts(spark):
+    """No address follows the second context, only member numbers that the first one announced. All are made up."""
+    texts = [f"my contact is u{i}@mail.org" for i in range(400)] + [f"my contact is K-{20000 + i}" for i in range(40)]
+    texts += [f"member number K-{20000 + i}" for i in range(45)] + [f"page number {30000 + i}" for i in range(45)]
+    clean = [r.text for r in personal_data.redact(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()]
+    assert clean.count("member number <identifier>") == 45 and sum(t.startswith("page number 3") for t in clean) == 45
+
+
 def test_identifiers_need_no_adjacent_digits(spark):
     known = [(i, f"my contact is u{i}@mail.org", None, None, None, None) for i in range(20)]
     rows = spark.createDataFrame([*known, (99, "my contact is K2a0b8c1", None, None, None, None)], SCHEMA)  # made up for the test
