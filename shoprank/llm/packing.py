@@ -30,6 +30,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: A source with a smaller share of the tokens has no queue of its own but shares the last one.
 LEAST_SHARE = 1 / 256
+#: In a shared queue the sources take turns after at most this part of a window.
+TURN = 1 / 16
 #: Shares are counted in these parts.
 PARTS = 1 << 16
 MAX_BROADCAST_ROWS = 200_000
@@ -127,12 +129,44 @@ def _tokenised(tokenizer: str, dtype: str) -> Callable:
     return run
 
 
+def _taking_turns(placed: DataFrame, width: int, stretch: int) -> DataFrame:
+    """Put documents of many sources into one queue, in which each source advances at its ``rate``.
+
+    Documents are cut into stretches, which are ordered by their source's progress. A source starts at a
+    phase of its own within its stretches, so that sources of a single one are spread over the queue as well.
+    Sources that are ``late`` come after all others.
+    """
+    cut = F.expr(f"transform(sequence(0L, doc_tokens - 1, {stretch}L), s -> struct(s as skip, substring(ids, cast(s * {width} + 1 as int), {stretch * width}) as ids))")
+    cuts = placed.select("doc_id", "source", "queue", "start", "doc_tokens", "rate", "late", F.explode(cut).alias("cut"))
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    begin, size = F.col("start") + F.col("cut.skip"), F.octet_length("cut.ids") / width
+    turns = cuts.select("late", ((begin + phase * size) / F.col("rate")).alias("turn"), "source", begin.alias("begin"), "doc_id", "queue", "cut.skip", "doc_tokens", "cut.ids")
+    order = ["late", "turn", "source", "begin"]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, done = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = done + np.cumsum([len(x) // width for x in batch["ids"].to_pylist()], dtype=np.int64)
+            starts = np.concatenate([[done], ends])[:-1].astype(np.int64)
+            done = int(ends[-1]) if len(ends) else done
+            columns = [batch[c] for c in ("doc_id", "queue", "skip", "doc_tokens", "ids")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([run] * len(batch), pa.int32()), pa.array(starts)], ["doc_id", "queue", "skip", "doc_tokens", "ids", "run", "within"])
+
+    schema = "doc_id long, queue int, skip long, doc_tokens long, ids binary, run int, within long"
+    ordered = settle(turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(counted, schema))
+    runs = ordered.groupBy("run").agg((F.sum(F.octet_length("ids")) / width).cast("long").alias("tokens"))
+    before = F.coalesce(F.sum("tokens").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(runs.select("run", before.alias("run_start")))
+    return ordered.join(starts, "run").select("doc_id", "queue", (F.col("run_start") + F.col("within")).alias("start"), "skip", "doc_tokens", "ids")
+
+
 def pack_mixture(docs: DataFrame, tokenizer: str, targets: dict[str, float] | None = None, window: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``, ``source``) into windows of the same mixture of sources.
 
     ``tokenizer`` is the content of a tokenizer file. ``targets`` gives sources their share of each window,
     as long as they last; without it the share in the corpus is the target. Sources that are not named,
-    or have less than 1/256, share one queue. A null source counts as an empty name, a null text as
+    or have less than 1/256, share one queue, in which they take turns: those named by their targets, then the
+    others by their tokens. A null source counts as an empty name, a null text as
     an empty text, of which only the end id is packed. Repeated rows are packed as often as they occur.
 
     Returns a row for each piece: ``doc_id``, ``start``, ``length``, ``ids`` (unsigned 32-bit, little-endian),
@@ -156,13 +190,22 @@ def pack_mixture(docs: DataFrame, tokenizer: str, targets: dict[str, float] | No
     names = sorted(own, key=own.get, reverse=True)
     rest = max(0.0, 1 - sum(own.values()))
     shares = [own[s] for s in names] + [rest] * (rest >= LEAST_SHARE or not names)
+    if len(shares) == len(names):
+        shares[-1] += rest
     queue = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in zip(names, range(len(names)), strict=True) for x in pair]), "source"), F.lit(len(shares) - 1)) if names else F.lit(0)
 
     counts = counts.withColumn("queue", queue)
-    totals = {r["queue"]: r["tokens"] for r in counts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
-    rounds = Rounds([totals.get(k, 0) for k in range(len(shares))], shares, window)
-    earlier = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = settle(counts.select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first")))
+    queues = counts.groupBy("queue").agg(F.sum("tokens").alias("tokens"), F.min("source") != F.max("source")).collect()
+    rounds = Rounds([{r[0]: r[1] for r in queues}.get(k, 0) for k in range(len(shares))], shares, window)
+    source = Window.partitionBy("source")
+    earlier = source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"), F.sum("tokens").over(source).cast("double").alias("rate"))
+    if targets is None:
+        starts = starts.withColumn("late", F.lit(False))
+    else:
+        named = docs.sparkSession.createDataFrame([(s, float(x)) for s, x in targets.items() if x > 0], "source string, target double")
+        starts = starts.join(named, "source", "left").withColumns({"rate": F.coalesce("target", "rate"), "late": F.col("target").isNull()}).drop("target")
+    starts = settle(starts)
     if starts.count() <= MAX_BROADCAST_ROWS:
         starts = F.broadcast(starts)
 
@@ -170,13 +213,19 @@ def pack_mixture(docs: DataFrame, tokenizer: str, targets: dict[str, float] | No
         for batch in batches:
             for at in range(0, len(batch), 500):
                 out = []
-                for doc_id, number, start, raw in batch[["doc_id", "queue", "start", "ids"]].iloc[at : at + 500].itertuples(index=False):
+                for doc_id, number, start, skip, tokens, raw in batch.iloc[at : at + 500].itertuples(index=False):
                     ids = np.frombuffer(raw, dtype).astype("<u4").tobytes()
-                    out += [(doc_id, a, n, ids[4 * a : 4 * (a + n)], len(ids) // 4, w, o) for a, n, w, o in rounds.pieces(number, start, len(ids) // 4)]
+                    out += [(doc_id, skip + a, n, ids[4 * a : 4 * (a + n)], tokens, w, o) for a, n, w, o in rounds.pieces(number, start, len(ids) // 4)]
                 yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
-    placed = rows.join(starts, ["source", "part"]).select("doc_id", "queue", (F.col("first") + F.col("before")).alias("start"), "ids")
-    return placed.mapInPandas(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    tokens = (F.octet_length("ids") / width).cast("long")
+    placed = rows.join(starts, ["source", "part"]).withColumns({"start": F.col("first") + F.col("before"), "skip": F.lit(0).cast("long"), "doc_tokens": tokens})
+    columns = ["doc_id", "queue", "start", "skip", "doc_tokens", "ids"]
+    shared = [r[0] for r in queues if r[2]]  # the last queue or none
+    if shared:
+        mixed = _taking_turns(placed.where(F.col("queue") == shared[0]), width, max(1, int(window * TURN)))
+        placed = placed.where(F.col("queue") != shared[0]).select(columns).unionByName(mixed)
+    return placed.select(columns).mapInPandas(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

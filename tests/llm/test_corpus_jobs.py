@@ -94,6 +94,23 @@ def test_packing_fills_windows_with_the_mixture():
     assert all(abs(n - share) <= 1 for _, n, q in taken[3] for share in [[500, 400, 100][q]])
 
 
+@pytest.mark.parametrize("targets", [None, {f"host{i}": 1.0 for i in range(300)}])
+def test_small_sources_are_mixed_in_every_window(spark, targets):
+    rows = spark.createDataFrame([(4 * i + k, "a b c d e f g h i", f"host{i}") for i in range(400) for k in range(4)], "doc_id long, text string, source string")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.pack_mixture(rows, file.read(), targets, window=1000).collect()
+    named = len(targets or range(400))
+    windows = {}
+    for r in pieces:
+        windows.setdefault(r.sequence_id, []).append((r.offset, r.length, r.doc_id // 4))
+    assert sorted(windows) == list(range(16)) and sum(r.length for r in pieces) == 16_000
+    for number, found in windows.items():
+        ends = [0, *(o + n for o, n, _ in sorted(found))]
+        assert [o for o, _, _ in sorted(found)] == ends[:-1] and ends[-1] == 1000
+        if number < named * 40 // 1000:
+            assert len({host for _, _, host in found}) > 80 and all(host < named for _, _, host in found)
+
+
 def test_the_last_stage_keeps_the_tokens(docs, spark):
     from tokenizers import Tokenizer
 
