@@ -175,6 +175,14 @@ def test_scores_beat_word_frequencies_in_mixed_languages(spark):
     assert found[0] == 30 and found[1] > found[2] and found[1] > alone
 
 
+def test_rare_words_are_known_whole_in_a_large_corpus(spark):
+    """The last letter of these invented words only follows from the first, five letters before."""
+    texts = ["a " * 2000] * 3000 + ["qaaaaaz raaaaay"] * 5 + ["qaaaaaz", "qaaaaay"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = context_mixing.score(rows, F.col("doc_id") >= 3005).where("held_out").orderBy("doc_id").collect()
+    assert found[0].score > found[1].score + 0.3
+
+
 def test_scores_of_odd_rows(docs, spark):
     found = context_mixing.score(docs, F.lit(False), F.col("lang")).collect()
     assert len(found) == len(TEXTS) + 2 and all(r.score < 0 and r.n_known == r.n_tokens for r in found)
