@@ -183,6 +183,14 @@ def test_rare_words_are_known_whole_in_a_large_corpus(spark):
     assert found[0].score > found[1].score + 0.3
 
 
+def test_the_mixer_learns_from_the_whole_vocabulary(spark, monkeypatch):
+    judged, learn = [], context_mixing.learn
+    monkeypatch.setattr(context_mixing, "learn", lambda judge: learn(lambda weights: judged.append(judge(weights)) or judged[-1]))
+    rows = spark.range(150).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(0, 999), i -> 100000 + 1000 * id + i), ' ')").alias("text"))
+    assert context_mixing.score(rows, F.lit(False)).count() == 150
+    assert judged[0].outcomes.sum() == 8 * (150_000 * 7 + 150)  # the bits of all words, with the blank after each, and of the ends
+
+
 def test_scores_of_odd_rows(docs, spark):
     found = context_mixing.score(docs, F.lit(False), F.col("lang")).collect()
     assert len(found) == len(TEXTS) + 2 and all(r.score < 0 and r.n_known == r.n_tokens for r in found)
