@@ -31,8 +31,6 @@ from shoprank.llm.vocabulary import blocks, byte_alphabet, space_separated
 MARK = "▁"
 #: A pair of ids is one number: the first tokenizer's id times this, plus the second one's.
 SPAN = 1 << 16
-#: Larger blocks repeat fewer words, and take a task about 400 MB.
-BLOCK_BYTES = 8_000_000
 #: Words are aligned this many at a time.
 WORDS_AT_ONCE = 20_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -131,11 +129,11 @@ class Aligner:
         joined = [";".join([groups[k] for k in words.places[a:b]]) if ok else "" for a, b, ok in zip(words.ends[:-1].tolist(), words.ends[1:].tolist(), spelled.tolist())]
 
         # Spread the distinct words' pairs to where the words stand, then add up those of the same text.
-        text = np.repeat(np.arange(len(texts)), np.diff(words.ends))
+        text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.ends))
         places = words.places[spelled[text]]
         text, firsts, width = text[spelled[text]], np.cumsum(sizes) - sizes, sizes[places]
         at = np.repeat(firsts[places] - (np.cumsum(width) - width), width) + np.arange(width.sum())
-        keys = (np.repeat(text, width) << 32) | np.concatenate(pairs)[at]
+        keys = np.concatenate(pairs)[at] | (np.repeat(text, width).astype(np.int64) << 32)
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=-1))
         summed = np.add.reduceat(np.concatenate(times)[at][order], first) if len(keys) else first
@@ -162,7 +160,7 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, end in blocks(batch["text"], BLOCK_BYTES):
+            for start, end in blocks(batch["text"]):
                 totals, groups, text, pairs, times = aligner(tokenizer, model).texts(batch["text"][start:end])
                 cuts = np.searchsorted(text, np.arange(end - start + 1)).tolist()
                 raw = [[x[a:b].tobytes() for a, b in pairwise(cuts)] for x in (pairs, times)]
