@@ -49,8 +49,13 @@ def assign_split(df: DataFrame, key: str, test_share: float = 0.3, seed: int = 1
 def assign_folds(df: DataFrame, key: str, k: int, repeats: int = 1, seed: int = 123) -> DataFrame:
     """One row per (key, repeat) with ``fold`` in 0..k-1; repeats are hashed independently."""
     rep = df.select(key).withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    u = hash_unit(F.lit(str(seed)), F.col("repeat"), key)
-    return rep.withColumn("fold", F.floor(u * k).cast("int")).select(key, F.col("repeat").cast("int"), "fold")
+    return rep.withColumn("fold", fold_of(key, k, F.col("repeat"), seed)).select(key, F.col("repeat").cast("int"), "fold")
+
+
+def fold_of(key: str, k: int, repeat: Column | None = None, seed: int = 123) -> Column:
+    """The fold of a key among ``k``, as a number from 0."""
+    u = hash_unit(F.lit(str(seed)), F.lit(1) if repeat is None else repeat, key)
+    return F.floor(u * k).cast("int")
 
 
 # ---- tables to vectors ------------------------------------------------------------------
@@ -102,12 +107,9 @@ class ForestParams:
     max_depth: int = 0  # 0 means unlimited, capped at MLlib's maximum
     max_features: int = 3
     min_rows_per_leaf: int = 1
-    min_rows_to_split: int = 2  # no MLlib counterpart; recorded, not applied
+    min_rows_to_split: int = 2  # not applied by ``forest``, as MLlib has no counterpart
     seed: int = 123
 
-    def mllib_key(self):
-        return ("forest", self.num_trees, _depth(self.max_depth), self.max_features, self.min_rows_per_leaf, self.seed)
-
 
 @dataclass(frozen=True)
 class BoostedParams:

@@ -93,8 +93,3 @@ def rescale_score(scores: DataFrame, col: str = "popularity_score") -> DataFrame
     lo, hi = F.col("_lo"), F.col("_hi")
     stretched = F.when(F.col(col).isNull(), F.lit(None)).when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0))
     return scores.crossJoin(F.broadcast(stats)).withColumn(col, stretched.cast("double")).drop("_lo", "_hi")
-
-
-def rank_by(df: DataFrame, measure: str, key: str) -> DataFrame:
-    """Full sort, highest first, NULLs last, ties by key ascending."""
-    return df.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc())

@@ -1,13 +1,8 @@
 """Cross-validated tuning, hold-out comparison and model choice.
 
-A search scores every parameter combination by its mean R² over hashed folds, each fold
-predicted by a model fitted on the others. Combinations that MLlib cannot tell apart share
-one fit: depth limits above MLlib's maximum all mean that maximum, and a minimum node size
-for splitting has no MLlib counterpart. Boosting rounds are read from one fit with the most
-rounds, truncated: with a fixed seed the first ``r`` trees of that fit are the ``r``-round fit.
-Huber combinations that differ only in the iteration limit share the fit with the larger limit
-whenever that fit stopped (converged) within the smaller one: the solver's steps do not depend
-on the limit, so both runs end at the same point.
+A search scores every parameter combination by its mean error over hashed folds, each fold predicted by a
+model fitted on the others. All combinations and folds of a family are fitted in one sweep: trees from a table
+of binned cells (``tree_search``), Huber regressions from shared sums (``huber_search``).
 """
 
 from __future__ import annotations
@@ -15,15 +10,16 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprank.operators.models import (
-    LABEL_COL, BoostedParams, ForestParams, HuberParams, boosted, forest, huber, metrics_row,
-    PARALLELISM, run_parallel,
-)
+from shoprank.operators.huber_search import fit_huber, line_errors
+from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, fold_of, metrics_row, regression_metrics
+from shoprank.operators.tree_search import HOLD_OUT, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
+from shoprank.session import reliable_checkpoint
 
 # Parameter grids of the three tuned families, in the order they are listed (ties in a
 # search go to the earlier combination).
@@ -76,112 +72,70 @@ class FoldedTable:
 NO_SCORE = {"n": 0, "r2": None, "mae": None, "rmse": None}
 
 
-def _r2_from_mse(mse: float | None, test: DataFrame) -> float | None:
-    row = test.agg(F.count(F.lit(1)).alias("n"), F.var_pop(LABEL_COL).alias("v")).first()
-    if mse is None or row["n"] < 2 or not row["v"]:
-        return None
-    return 1.0 - mse / row["v"]
-
-
-def _concurrent_fits(p, parallelism: int) -> int:
-    """How many fits of ``p`` run at once: a forest's trees live in driver memory while it is
-    built, so large forests run fewer at a time (4 of 1,000 trees, 16 of 100)."""
-    trees = getattr(p, "num_trees", 0)
-    return parallelism if trees <= 0 else max(1, min(parallelism, FOREST_TREES_IN_FLIGHT // trees))
-
-
-FOREST_TREES_IN_FLIGHT = 4000
-
-
-def fold_scores(data: DataFrame, folds: DataFrame, key: str, make, params: Sequence, k: int, repeat: int = 1,
-                parallelism: int = PARALLELISM) -> dict:
-    """R² (and MAE, RMSE) of every (combination, fold): {(index, fold): metrics}.
-
-    ``make`` takes a combination and the number of training rows."""
-    table, fit_of = FoldedTable(data, folds, key), {}
-    for i, p in enumerate(params):
-        fit_of.setdefault(p.mllib_key() if hasattr(p, "mllib_key") else p, []).append(i)
-    batches = defaultdict(lambda: ([], []))
-    for mkey, indices in fit_of.items():
-        p = params[indices[0]]
-        tasks, labels = batches[_concurrent_fits(p, parallelism)]
-        for f in range(k):
-            def task(p=p, f=f):
-                return table.score(lambda n: make(p, n), f, repeat) or NO_SCORE
-            tasks.append(task)
-            labels.append((indices, f))
-    out = {}
-    for width, (tasks, labels) in batches.items():
-        for (indices, f), m in zip(labels, run_parallel(tasks, width)):
-            for i in indices:
-                out[(i, f)] = m
-    return out
-
-
-def boosted_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[BoostedParams], k: int,
-                        parallelism: int = PARALLELISM) -> dict:
-    """As ``fold_scores`` for boosted trees, one fit per round-free setting and fold."""
-    table, groups = FoldedTable(data, folds, key), defaultdict(list)
-    for i, p in enumerate(params):
-        groups[replace(p, num_rounds=0)].append(i)
-    tasks, labels = [], []
-    for base, indices in groups.items():
-        most = max(params[i].num_rounds for i in indices)
-        for f in range(k):
-            def task(base=base, most=most, f=f, indices=indices):
-                if not table.train_size(f):
-                    return {i: None for i in indices}
-                train, test = table.split(f)
-                model = boosted(replace(base, num_rounds=most)).fit(train)
-                errors = model.evaluateEachIteration(test, "squared")
-                return {i: _r2_from_mse(errors[params[i].num_rounds - 1], test) for i in indices}
-            tasks.append(task)
-            labels.append(f)
-    out = {}
-    for f, scores in zip(labels, run_parallel(tasks, parallelism)):
-        for i, r2 in scores.items():
-            out[(i, f)] = {"r2": r2}
-    return out
-
-
-def huber_fold_scores(data: DataFrame, folds: DataFrame, key: str, params: Sequence[HuberParams], k: int,
-                      parallelism: int = PARALLELISM) -> dict:
-    """As ``fold_scores`` for Huber regression, with one fit per fold at the largest iteration
-    limit of each otherwise equal group; a smaller limit gets its own fit only when that fit
-    ran past it."""
-    table, groups = FoldedTable(data, folds, key), defaultdict(list)
-    for i, p in enumerate(params):
-        groups[replace(p, max_iter=0)].append(i)
-    tasks, labels = [], []
-    for base, indices in groups.items():
-        limits = sorted({params[i].max_iter for i in indices}, reverse=True)
-        for f in range(k):
-            def task(base=base, limits=limits, f=f, indices=indices):
-                if not (n := table.train_size(f)):
-                    return {i: NO_SCORE for i in indices}
-                train, test = table.split(f)
-                by_limit, model = {}, None
-                for limit in limits:
-                    if model is None or model.summary.totalIterations > limit:
-                        model = huber(replace(base, max_iter=limit), n).fit(train)
-                        metrics = metrics_row(model.transform(test))
-                    by_limit[limit] = metrics
-                return {i: by_limit[params[i].max_iter] for i in indices}
-            tasks.append(task)
-            labels.append(f)
-    out = {}
-    for f, scores in zip(labels, run_parallel(tasks, parallelism)):
-        for i, m in scores.items():
-            out[(i, f)] = m
-    return out
-
-
-def mean_scores(scores: dict, n_params: int, k: int, metric: str = "r2") -> list[float | None]:
-    means = []
-    for i in range(n_params):
-        vals = [scores[(i, f)][metric] for f in range(k) if scores[(i, f)].get(metric) is not None]
-        means.append(sum(vals) / len(vals) if vals else None)
-    return means
+class Fitted(NamedTuple):
+    """A model fitted on all rows that are not held out."""
+
+    importances: dict[str, float]  # of trees, or the slopes of a Huber regression
+    splits: dict[str, int]
+    gains: dict[str, float | None]  # mean gain of a split on the feature
+    errors: dict  # n, r2, mae and rmse on the test rows
+
+
+class Search:
+    """Fits settings of a model family on a table of min-max scaled ``features`` and a ``label``, one row for each ``key``.
+
+    Rows where ``held_out`` is true are never fitted on.
+    """
+
+    def __init__(self, table: DataFrame, key: str, features: Sequence[str], label: str, held_out: str | None = None, seed: int = 123):
+        self.features, self.seed = list(features), seed
+        out = F.col(held_out) if held_out else F.lit(False)
+        columns = [F.col(key).alias("key"), *features, F.col(label).cast("double").alias("label"), out.alias("held_out"), "cell"]
+        self.rows = reliable_checkpoint(table.sparkSession, add_cells(table, features).select(*columns))
+        if self.rows.where("NOT held_out").isEmpty():
+            raise ValueError("no training rows: a constant signal leaves the training table empty")
+
+    def _folded(self, k: int) -> DataFrame:
+        return self.rows.withColumn("fold", F.when(F.col("held_out"), HOLD_OUT).otherwise(fold_of("key", k, seed=self.seed)))
+
+    def means(self, family: str, grid: Sequence, k: int, metric: str = "r2") -> list[float | None]:
+        """Mean of a metric over the folds, for each setting of ``grid``. Folds without a score are skipped."""
+        rows = self._folded(k)
+        if family == "huber":
+            folds = range(k)
+            errors = regression_metrics(line_errors(rows, self.features, fit_huber(rows, self.features, grid, folds)), ["setting", "fold"])
+        else:
+            table = CellTable(rows, len(self.features))
+            fits = reliable_checkpoint(rows.sparkSession, TREE_FITS[family](table, grid, table.folds))
+            errors = fold_errors(table.rows, fits)
+        scores = defaultdict(list)
+        for r in errors.orderBy("setting", "fold").collect():
+            if r[metric] is not None:
+                scores[r["setting"]].append(r[metric])
+        # Rounded, so that equal settings tie however Spark adds up their errors.
+        return [round(sum(x) / len(x), 12) if (x := scores[i]) else None for i in range(len(grid))]
+
+    def best(self, family: str, grid: Sequence, k: int) -> tuple[list[float | None], int]:
+        """Mean R² of each setting, and the place of the best one."""
+        means = self.means(family, grid, k)
+        return means, best_index(means)
+
+    def fit(self, family: str, params, test: DataFrame | None = None) -> Fitted:
+        """Fit one setting. ``test`` holds some of the rows, by default those held out."""
+        rows, names = self._folded(1), self.features
+        test = (rows.where("held_out") if test is None else test).withColumn("fold", F.lit(HOLD_OUT))
+        if family == "huber":
+            lines = fit_huber(rows, names, [params], [HOLD_OUT])
+            return Fitted(dict(zip(names, lines[0, HOLD_OUT].slopes)), {}, {}, metrics_row(line_errors(test, names, lines)))
+        fits = reliable_checkpoint(rows.sparkSession, TREE_FITS[family](CellTable(rows, len(names)), [params], [HOLD_OUT]))
+        fit, errors = fits.select("gains", "splits").first(), fold_errors(test, fits).first()
+        total = sum(fit["gains"]) or 1.0
+        return Fitted(
+            {f: g / total for f, g in zip(names, fit["gains"])}, {f: int(n) for f, n in zip(names, fit["splits"])},
+            {f: g / n if n else None for f, g, n in zip(names, fit["gains"], fit["splits"])}, errors.asDict() if errors else NO_SCORE)
+
+
+TREE_FITS = {"forest": fit_forests, "boosted": fit_boosted}
 
 
 def best_index(means: Sequence[float | None]) -> int:
@@ -203,26 +157,6 @@ def search_rows(params: Sequence, means: Sequence[float | None], best: int, colu
     return rows
 
 
-def tune(data: DataFrame, folds: DataFrame, key: str, family: str, grid: Sequence, k: int,
-         parallelism: int = PARALLELISM):
-    """Cross-validate ``grid`` for ``family`` ('forest', 'boosted' or 'huber'); returns the
-    mean R² of each combination and the index of the best one."""
-    if family == "boosted":
-        scores = boosted_fold_scores(data, folds, key, grid, k, parallelism)
-    elif family == "forest":
-        scores = fold_scores(data, folds, key, lambda p, n: forest(p), grid, k, parallelism=parallelism)
-    elif family == "huber":
-        scores = huber_fold_scores(data, folds, key, grid, k, parallelism)
-    else:
-        raise ValueError(f"unknown family {family!r}")
-    means = mean_scores(scores, len(grid), k)
-    return means, best_index(means)
-
-
-def estimator_for(family: str, params, n_rows: int):
-    return {"forest": forest, "boosted": boosted, "huber": lambda p: huber(p, n_rows)}[family](params)
-
-
 # Tie order of the model choice, and whether its R² counts by absolute value.
 FAMILY_ORDER = ("forest", "boosted", "huber")
 ABSOLUTE_R2 = {"forest": True, "boosted": True, "huber": False}
@@ -254,10 +188,8 @@ def choose_model(metrics: dict[str, dict], rule: str = "default") -> str:
     return best
 
 
-# A smaller tuning plan for routine runs: the same families and listed values, but forests of
-# 100 trees, boosting up to 20 rounds and 5 folds. Each MLlib fit of these tiny per-key tables
-# is bound by job latency (about 0.3 s per boosting round), so the full plan above needs about
-# 1,560 fits and hours of boosting; pass ``FULL_TUNING`` to run it.
+# A smaller plan: the same families and listed values, but forests of 100 trees, boosting up to 20
+# rounds and 5 folds.
 QUICK_TUNING = {
     "forest": ([p for p in FOREST_GRID if p.num_trees == 100], 5),
     "boosted": ([BoostedParams(max_depth=d, learning_rate=0.1, num_rounds=r, feature_fraction=ff)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.models import (
     BoostedParams, ForestParams, HuberParams, assemble, assign_folds, assign_split, boosted, compact,
-    family_defaults, fit, forest, huber, linear_coefficients, metrics_row, ridge_normal_equations, run_parallel,
+    family_defaults, fit, forest, huber, linear_coefficients, ridge_normal_equations, run_parallel,
     split_importances,
     tree_importances,
 )
@@ -58,33 +58,10 @@ def product_fold_assignment(spark: SparkSession, tables_dir: str, k: int = 15, r
     return assign_folds(split.where(F.col("split") == "train"), "product_id", k, repeats, seed)
 
 
-class ProductLearning:
-    """The assembled product training table with its hold-out split, cached once."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = SEED, table: DataFrame | None = None):
-        self.spark = spark
-        self.seed = seed
-        base = table if table is not None else _product_table(spark, tables_dir)
-        data = assemble(assign_split(base, "product_id", TEST_SHARE, seed), FEATURES, LABEL, keep=("product_id", "split"))
-        self.data = compact(data)
-        self.train = self.data.where(F.col("split") == "train").drop("split").cache()
-        self.test = self.data.where(F.col("split") == "test").drop("split").cache()
-        self.n_train = self.train.count()
-        if self.n_train == 0:
-            raise ValueError("the product training table has no training rows")
-
-    def folds(self, k: int, repeats: int = 1) -> DataFrame:
-        return assign_folds(self.train, "product_id", k, repeats, self.seed).cache()
-
-    def tune(self, family: str, grid: Sequence, k: int):
-        means, best = tuning.tune(self.train, self.folds(k), "product_id", family, grid, k)
-        return means, best
-
-    def refit(self, family: str, params):
-        return fit(tuning.estimator_for(family, params, self.n_train), self.train)
-
-    def holdout(self, model) -> dict:
-        return metrics_row(model.transform(self.test))
+def _product_search(spark: SparkSession, tables_dir: str, seed: int = SEED, table: DataFrame | None = None) -> tuning.Search:
+    """The product training table, of which the test side of the split is held out."""
+    rows = assign_split(_product_table(spark, tables_dir) if table is None else table, "product_id", TEST_SHARE, seed)
+    return tuning.Search(rows.withColumn("held_out", F.col("split") == "test"), "product_id", FEATURES, LABEL, "held_out", seed)
 
 
 def _search_frame(spark, rows, schema: str) -> DataFrame:
@@ -100,11 +77,10 @@ HUBER_COLS = ("alpha", "epsilon", "max_iter", "tol")
 
 
 def _grid_search(spark, tables_dir, family, grid, k, cols, schema, refit: bool = True):
-    pl = ProductLearning(spark, tables_dir)
-    means, best = pl.tune(family, grid, k)
+    search = _product_search(spark, tables_dir)
+    means, best = search.best(family, grid, k)
     if refit:
-        model = pl.refit(family, grid[best])
-        log.info("refitted best %s %s on %d training rows: %s", family, grid[best], pl.n_train, pl.holdout(model))
+        log.info("refitted best %s %s: %s", family, grid[best], search.fit(family, grid[best]))
     return _search_frame(spark, tuning.search_rows(grid, means, best, cols), schema)
 
 
@@ -130,12 +106,10 @@ def huber_random_search(spark: SparkSession, tables_dir: str, n: int = 10, seed:
 
 # ---- tuned models and their importances ---------------------------------------------------
 
-def tuned_model(pl: ProductLearning, family: str, tuning_plan=tuning.QUICK_TUNING):
-    """Tune ``family`` by ``tuning_plan`` (``tuning.FULL_TUNING`` for the full grids) and refit
-    the best combination on all training rows."""
+def tuned_model(search: tuning.Search, family: str, tuning_plan=tuning.FULL_TUNING) -> tuning.Fitted:
+    """Tune ``family`` by ``tuning_plan`` and refit the best combination on all training rows."""
     grid, k = tuning_plan[family]
-    means, best = pl.tune(family, list(grid), k)
-    return pl.refit(family, list(grid)[best])
+    return search.fit(family, grid[search.best(family, grid, k)[1]])
 
 
 def _importance_rows(imp: dict[str, float]) -> list[tuple[str, float, int]]:
@@ -144,32 +118,26 @@ def _importance_rows(imp: dict[str, float]) -> list[tuple[str, float, int]]:
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING) -> DataFrame:
-    """Tuned over the full forest grid, as in ``forest_grid_search``, then refitted on the training rows."""
-    pl = ProductLearning(spark, tables_dir)
-    model = tuned_model(pl, "forest", tuning_plan)
-    m = pl.holdout(model)
-    rows = [(f, v, r, m["r2"]) for f, v, r in _importance_rows(tree_importances(model, FEATURES))]
+    """Tuned as in ``forest_grid_search``, then refitted on the training rows."""
+    model = tuned_model(_product_search(spark, tables_dir), "forest", tuning_plan)
+    rows = [(*row, model.errors["r2"]) for row in _importance_rows(model.importances)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int, test_r2 double")
 
 
-def boosted_feature_importances(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING) -> DataFrame:
-    pl = ProductLearning(spark, tables_dir)
-    model = tuned_model(pl, "boosted", tuning_plan)
-    m = pl.holdout(model)
-    rows = [(f, v, r, m["r2"], m["mae"]) for f, v, r in _importance_rows(tree_importances(model, FEATURES))]
+def boosted_feature_importances(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING) -> DataFrame:
+    """Tuned as in ``boosted_grid_search``, then refitted on the training rows."""
+    model = tuned_model(_product_search(spark, tables_dir), "boosted", tuning_plan)
+    rows = [(*row, model.errors["r2"], model.errors["mae"]) for row in _importance_rows(model.importances)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int, test_r2 double, test_mae double")
 
 
 def huber_feature_weights(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING) -> DataFrame:
-    """Tuned over the full huber grid, as in ``huber_grid_search``, then refitted on the training rows."""
-    pl = ProductLearning(spark, tables_dir)
-    model = tuned_model(pl, "huber", tuning_plan)
-    coef = linear_coefficients(model, FEATURES)
-    total = sum(coef.values())
+    """Tuned as in ``huber_grid_search``, then refitted on the training rows."""
+    model = tuned_model(_product_search(spark, tables_dir), "huber", tuning_plan)
+    total = sum(model.importances.values())
     if total == 0:
         raise ValueError("Huber coefficients sum to zero; no weights can be derived")
-    m = pl.holdout(model)
-    rows = [(f, coef[f], coef[f] / total, m["r2"]) for f in FEATURES]
+    rows = [(f, slope, slope / total, model.errors["r2"]) for f, slope in model.importances.items()]
     return spark.createDataFrame(rows, "feature string, coefficient double, weight double, test_r2 double")
 
 
@@ -181,8 +149,9 @@ def ridge_coefficients(spark: SparkSession, tables_dir: str, alpha: float = 1.0)
 
 
 def repeated_kfold_scores(spark: SparkSession, tables_dir: str, k: int = 10, repeats: int = 10, seed: int = SEED) -> DataFrame:
-    pl = ProductLearning(spark, tables_dir, seed)
-    table = tuning.FoldedTable(pl.train, pl.folds(k, repeats), "product_id")
+    train = assign_split(_product_table(spark, tables_dir), "product_id", TEST_SHARE, seed).where(F.col("split") == "train")
+    data = compact(assemble(train, FEATURES, LABEL, keep=("product_id",)))
+    table = tuning.FoldedTable(data, assign_folds(data, "product_id", k, repeats, seed), "product_id")
 
     def task(r, f):
         return lambda: (table.score(lambda n: huber(HuberParams(), n), f, r) or tuning.NO_SCORE)["r2"]
@@ -221,9 +190,10 @@ def regressor_leaderboard(spark: SparkSession, tables_dir: str, k: int = 15, see
     return spark.createDataFrame(out, "model string, mean_r2 double, mean_mae double, mean_rmse double, rank int")
 
 
-def holdout_model_comparison(spark: SparkSession, tables_dir: str, tuning_plan=tuning.QUICK_TUNING, rule: str = "default") -> DataFrame:
-    pl = ProductLearning(spark, tables_dir)
-    metrics = {family: pl.holdout(tuned_model(pl, family, tuning_plan)) for family in tuning.FAMILY_ORDER}
+def holdout_model_comparison(spark: SparkSession, tables_dir: str, tuning_plan=tuning.FULL_TUNING, rule: str = "default") -> DataFrame:
+    """The best model of each family on the hold-out rows, and which one the scores take their weights from."""
+    search = _product_search(spark, tables_dir)
+    metrics = {family: tuned_model(search, family, tuning_plan).errors for family in tuning.FAMILY_ORDER}
     return _comparison_frame(spark, metrics, tuning.choose_model(metrics, rule), rule)
 
 
@@ -238,13 +208,12 @@ def _comparison_frame(spark, metrics: dict, chosen: str, rule: str) -> DataFrame
 
 def importances_of(family: str, model) -> dict[str, float]:
     """Importances by signal: tree importances, or Huber coefficients over their signed sum."""
-    if family == "huber":
-        raw = linear_coefficients(model, FEATURES)
-        imp = normalize_importances(dict(zip(IMPORTANCE_NAMES, (raw[f] for f in FEATURES))))
-    else:
-        raw = tree_importances(model, FEATURES)
-        imp = dict(zip(IMPORTANCE_NAMES, (raw[f] for f in FEATURES)))
-    return imp
+    return _by_signal(family, linear_coefficients(model, FEATURES) if family == "huber" else tree_importances(model, FEATURES))
+
+
+def _by_signal(family: str, importances: dict[str, float]) -> dict[str, float]:
+    named = dict(zip(IMPORTANCE_NAMES, (importances[f] for f in FEATURES)))
+    return normalize_importances(named) if family == "huber" else named
 
 
 def _report_weights(spark: SparkSession, job: str, importances: dict[str, float], weights) -> None:
@@ -257,17 +226,17 @@ def _report_weights(spark: SparkSession, job: str, importances: dict[str, float]
 # ---- the main job -----------------------------------------------------------------------
 
 def all_time_product_popularity(spark: SparkSession, tables_dir: str, out: str | None = None, table: str | None = None,
-                                tuning_plan=tuning.QUICK_TUNING, rule: str = "default") -> DataFrame:
+                                tuning_plan=tuning.FULL_TUNING, rule: str = "default") -> DataFrame:
     """Raw logs to learned weights to a ranked all-time product popularity file and a keyed
     serving table; every output is rebuilt from the logs, so a rerun after a stop is safe."""
     logs = conformed_logs(spark, tables_dir)
     quarantine_orders(spark, logs.orders, output_path(spark, "rejected_order_payloads"))
     signals = reliable_checkpoint(spark, all_time.signals_of(logs, "product_id"))
-    pl = ProductLearning(spark, tables_dir, table=all_time.training_table(signals, "product_id"))
-    models = {family: tuned_model(pl, family, tuning_plan) for family in tuning.FAMILY_ORDER}
-    metrics = {family: pl.holdout(m) for family, m in models.items()}
+    search = _product_search(spark, tables_dir, table=all_time.training_table(signals, "product_id"))
+    models = {family: tuned_model(search, family, tuning_plan) for family in tuning.FAMILY_ORDER}
+    metrics = {family: m.errors for family, m in models.items()}
     chosen = tuning.choose_model(metrics, rule)
-    weights = adaptive_weights(importances_of(chosen, models[chosen]))
+    weights = adaptive_weights(_by_signal(chosen, models[chosen].importances))
     for family in tuning.FAMILY_ORDER:
         log.info("hold-out %s: R2=%s MAE=%s", family, metrics[family]["r2"], metrics[family]["mae"])
     log.info("chosen model %s; weights %s", chosen, weights.as_dict())
@@ -348,6 +317,25 @@ def _fortnight_table(spark, tables_dir, as_of):
     return _brand_model_table(signals, WINDOW_FEATURES, LABEL)
 
 
+def fortnightly_boosted_grid_search(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, grid: Sequence[BoostedParams] = tuning.BOOSTED_GRID,
+                                    k: int = 5) -> DataFrame:
+    """Boosted trees of the 14-day brand table, tuned by mean absolute error on all of its rows.
+
+    The table ``fortnightly_boosted_grid_search_report`` tells of the best combination, fitted on all rows: the mean gain
+    of a split on each feature, and the mean absolute error on the test side of the split.
+    """
+    signals = reliable_checkpoint(spark, windowed.brand_signals_14_days(spark, tables_dir, as_of))
+    columns = [*WINDOW_FEATURES, LABEL]
+    search = tuning.Search(drop_incomplete(min_max_scale(signals.select("brand", *columns), columns), columns), "brand", WINDOW_FEATURES, LABEL)
+    means = search.means("boosted", grid, k, "mae")
+    best = tuning.best_index([None if m is None else -m for m in means])
+    model = search.fit("boosted", grid[best], test=assign_split(search.rows, "key", TEST_SHARE, SEED).where(F.col("split") == "test"))
+    report = spark.createDataFrame([(f, model.splits[f], gain, model.errors["mae"]) for f, gain in model.gains.items()],
+                                   "feature string, splits long, gain double, test_mae double")
+    report.coalesce(1).write.mode("overwrite").parquet(output_path(spark, "fortnightly_boosted_grid_search_report"))
+    return _search_frame(spark, tuning.search_rows(grid, means, best, BOOSTED_COLS), BOOSTED_SCHEMA.replace("mean_r2", "mean_mae"))
+
+
 def boosted_split_importances(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     model = _fit_brand_boosted(_fortnight_table(spark, tables_dir, as_of))
     return split_importances(spark, model, WINDOW_FEATURES)
@@ -396,3 +384,19 @@ def huber_small_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_small_grid_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature importances of the best forest of the smaller grid."""
     return forest_feature_importances(spark, tables_dir, tuning.QUICK_TUNING)
+
+
+def boosted_small_grid_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature importances of the best boosted trees of the smaller grid."""
+    return boosted_feature_importances(spark, tables_dir, tuning.QUICK_TUNING)
+
+
+def small_grid_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out comparison of the families tuned over the smaller grids."""
+    return holdout_model_comparison(spark, tables_dir, tuning.QUICK_TUNING)
+
+
+def small_grid_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main job with weights learned over the smaller grids, in files and tables of its own."""
+    name = "small_grid_product_popularity"
+    return all_time_product_popularity(spark, tables_dir, output_path(spark, name), output_path(spark, f"{name}_serving"), tuning.QUICK_TUNING)

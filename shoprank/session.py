@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +78,11 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     readers neither recompute it nor depend on executors that may since have been lost."""
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, whether or not it is installed there."""
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)

@@ -13,7 +13,7 @@ from shoprank.operators.models import (
 )
 from shoprank.operators.scoring import adaptive_weights, fixed_weights, normalize_importances
 from shoprank.operators.tuning import (
-    BOOSTED_GRID, FOREST_GRID, HUBER_GRID, FoldedTable, choose_model, fold_scores, huber_fold_scores, huber_random_grid,
+    BOOSTED_GRID, FOREST_GRID, HUBER_GRID, FoldedTable, choose_model, huber_random_grid,
 )
 
 FEATURES = ["clicks", "wishlist", "cart"]
@@ -103,18 +103,6 @@ def test_ridge_matches_closed_form(spark, planted):
             assert loss(intercept, nudged) > base
 
 
-def test_huber_limits_share_a_fit_only_when_it_converged(spark, planted):
-    data = assemble(planted, FEATURES, "label", keep=("product_id",)).cache()
-    folds = assign_folds(data, "product_id", 3).cache()
-    grid = [HuberParams(max_iter=m, tol=1e-6) for m in (500, 100, 3)]
-    shared = huber_fold_scores(data, folds, "product_id", grid, 3)
-    separate = fold_scores(data, folds, "product_id", huber, grid, 3)
-    for key, m in separate.items():
-        assert math.isclose(shared[key]["r2"], m["r2"], rel_tol=1e-9, abs_tol=1e-12)
-    # Three iterations stop short of convergence, so that limit scores differently.
-    assert not math.isclose(shared[(2, 0)]["r2"], shared[(0, 0)]["r2"], rel_tol=1e-6)
-
-
 def test_each_fold_trains_on_the_other_folds(spark, planted):
     data = assemble(planted, FEATURES, "label", keep=("product_id",)).cache()
     folds = planted.select("product_id", F.lit(1).alias("repeat"), F.when(F.col("product_id") % 4 == 0, 0).otherwise(2).alias("fold"))
