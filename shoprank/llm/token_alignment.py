@@ -33,6 +33,8 @@ MARK = "▁"
 SPAN = 1 << 16
 #: Words are aligned this many at a time.
 WORDS_AT_ONCE = 20_000
+#: How byte-level vocabularies cut a text before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -86,6 +88,7 @@ class Aligner:
 
     def __init__(self, tokenizer: str, model: bytes):
         import sentencepiece
+        import tiktoken
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -97,11 +100,15 @@ class Aligner:
             raise ValueError("these tokenizers join words or have too many ids")
         tokens = sorted(self.a.get_vocab().items(), key=lambda x: x[1])
         self.bytes_a = [bytes(alphabet[c] for c in token) for token, _ in tokens]
+        # For words in ASCII the same merges by a faster library.
+        ranks = {raw: i for i, raw in enumerate(self.bytes_a) if i not in self.a.get_added_tokens_decoder()}
+        self.plain = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(MARK, " ").encode() for i in pieces]
 
     def words(self, words: list[str]) -> tuple[np.ndarray, Aligned]:
         """Align words that begin with a space. First comes whether the tokens spell each word; words that they don't spell are left out."""
-        ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        other = iter(self.a.encode_batch_fast([w for w in words if not w.isascii()], add_special_tokens=False))
+        ids_a = [self.plain(w) if w.isascii() else next(other).ids for w in words]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
         raw = [w.encode() for w in words]
         spelled = np.array([b"".join([self.bytes_a[i] for i in a]) == w == b"".join([self.bytes_b[i] for i in b]) for w, a, b in zip(raw, ids_a, ids_b, strict=True)], bool)
