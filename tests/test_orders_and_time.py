@@ -115,3 +115,11 @@ def test_long_product_names_are_parsed(spark):
     texts = [(f"[{{'product_id': 1, 'name': '{name}'}}]",), (f'[{{"product_id": 1, "name": "{name}"}}]',)]
     parsed = spark.createDataFrame(texts, "products string").select(F.element_at(parse_products(F.col("products")), 1)["name"].alias("name"))
     assert [r["name"] for r in parsed.collect()] == [name, name]
+
+
+@pytest.mark.parametrize("write", [repr, ascii])
+def test_characters_that_python_escapes_are_read(spark, write):
+    names = ["soft\xa0cream", "a\x7fb\x85", "smile \U0001f600", "tag \U000e0041", "back\\xa0slash \\U0001f600", "it's \xe9t\xe9", "two\nlines"]
+    payload = write([{"product_id": 1, "name": n} for n in names])
+    parsed = spark.createDataFrame([(payload,)], "p string").select(parse_products(F.col("p")).alias("x")).first().x
+    assert [r["name"] for r in parsed] == names
