@@ -19,7 +19,7 @@ MAX_BROADCAST_GROUPS = 500_000
 def find_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Group equal texts and choose the row that stays, the one with the largest ``doc_id``.
 
-    Returns the columns of ``docs`` but for ``text``, plus ``keep_id``, ``group_size`` and ``kept``.
+    Returns the columns of ``docs`` but for ``text`` in a struct ``row``, with ``keep_id``, ``group_size`` and ``kept``.
     One row comes back for each row of ``docs``. A null text equals an empty one. Of rows with
     the same text and the same ``doc_id`` exactly one is kept; a null ``doc_id`` stays only if its
     group has no other. An empty table gives an empty result.
@@ -51,7 +51,7 @@ def find_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
         "row", "row_id", F.lit(None).cast("struct<doc_id:bigint,row_id:bigint>").alias("keep"), F.lit(None).cast("bigint").alias("group_size")
     )
     return grouped.select(*alone.columns).unionByName(alone).select(
-        "row.*",
+        "row",
         F.when(F.col("keep").isNull(), F.col("row.doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("keep.row_id") == F.col("row_id"), F.lit(True)).alias("kept"),
@@ -79,4 +79,4 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
     found = find_copies(docs.select("doc_id", "text", digest.alias("text_sha256")))
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return found.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")

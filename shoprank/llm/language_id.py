@@ -9,29 +9,34 @@ its words are expected to have.
 from __future__ import annotations
 
 import pickle
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprank.llm.chunks import ChunkTable
 from shoprank.llm.corpus import read_documents, ship_package
+from shoprank.llm.vocabulary import blank_separated, blocks
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
 SEQUENCE_WORDS = 100
 #: Longer texts are labelled in passages of so many words, side by side.
 PASSAGE_WORDS = 256
-#: Texts are labelled together once they have so many words.
-BATCH_WORDS = 500_000
-_LETTER = re.compile(r"[^\W\d_]")
+#: Each passage is read with so many words before and after it, so that labels at its ends have their neighbours.
+MARGIN_WORDS = 32
+#: So many passages are labelled at once.
+BATCH_PASSAGES = 1_000
+#: Texts with so many bytes are labelled together.
+BATCH_BYTES = 2_000_000
+
+
+def has_letter(word: str) -> bool:
+    return word.isalpha() or any(map(str.isalpha, word))
 
 
 class Tagger(NamedTuple):
@@ -47,7 +52,7 @@ def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray
     They are the byte n-grams of a word with its ends marked, of two, three and (as affixes) five bytes,
     and the word itself if it is a common one. Words without letters have none.
     """
-    marked = [f"<{w}>".lower().encode() if _LETTER.search(w) else b"" for w in words]
+    marked = [f"<{w}>".lower().encode() if has_letter(w) else b"" for w in words]
     sizes = np.array([*map(len, marked)])
     text = np.frombuffer(b"".join(marked) + bytes(4), np.uint8).astype(np.uint32)
     n = len(text) - 4
@@ -113,8 +118,9 @@ def train(samples: list[tuple[str, str]], sequences: int = 1_000, rounds: int =
     """
     rng = np.random.default_rng(seed)
     languages = sorted({language for language, _ in samples})
-    texts = {language: [w for w in (text.split() for lang, text in samples if lang == language) if w] for language in languages}
-    texts = {language: found for language, found in texts.items() if found}
+    numbers: dict[str, int] = {}
+    texts = {language: [[numbers.setdefault(w, len(numbers)) for w in text.split()] for lang, text in samples if lang == language] for language in languages}
+    texts = {language: found for language, found in ((k, [w for w in v if w]) for k, v in texts.items()) if found}
     languages = sorted(texts)
     if not languages:
         return Tagger([], {}, np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0), np.float32))
@@ -128,9 +134,13 @@ def train(samples: list[tuple[str, str]], sequences: int = 1_000, rounds: int =
             passage = text[start : start + min(int(rng.integers(5, 51)), end - len(words))]
             words += passage
             labels += [label] * len(passage)
-    lexicon = {w: crc32(w.encode()) % FEATURES for w, n in Counter(words).items() if n >= 20}
+    # Features belong to distinct words, so that a long word is spelled out once however often it is drawn.
+    distinct, spelled = np.unique(words, return_inverse=True)
+    named = [*numbers]
+    drawn, counts = [named[i] for i in distinct], np.bincount(spelled)
+    lexicon = {w: crc32(w.encode()) % FEATURES for w, n in zip(drawn, counts, strict=True) if n >= 20}
 
-    features, owners = word_features(words, lexicon)
+    features, owners = word_features(drawn, lexicon)
     labels, lengths = np.array(labels), np.full(sequences, SEQUENCE_WORDS)
     truth = np.eye(len(languages), dtype=np.float32)[labels]
     inside = np.arange(1, len(labels)) % SEQUENCE_WORDS != 0
@@ -138,8 +148,9 @@ def train(samples: list[tuple[str, str]], sequences: int = 1_000, rounds: int =
     weights, transitions = np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32)
     squares, past = np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)
     for _ in range(rounds):  # steps shrink with the gradients seen so far
-        found, pairs = forward_backward(word_evidence(features, owners, len(words), weights), lengths, transitions)
-        slope = np.stack([np.bincount(features, m[owners], FEATURES) for m in (truth - found).T], axis=1) / len(words) - 1e-7 * weights
+        found, pairs = forward_backward(word_evidence(features, owners, len(drawn), weights)[spelled], lengths, transitions)
+        missed = [np.bincount(spelled, m, len(drawn)) for m in (truth - found).T]
+        slope = np.stack([np.bincount(features, m[owners], FEATURES) for m in missed], axis=1) / len(words) - 1e-7 * weights
         squares += slope**2
         weights += 0.2 * slope / np.sqrt(squares)
         turn = (switches - pairs) / len(words) - 1e-5 * transitions
@@ -148,50 +159,54 @@ def train(samples: list[tuple[str, str]], sequences: int = 1_000, rounds: int =
     return Tagger(languages, lexicon, weights.astype(np.float32), transitions.astype(np.float32))
 
 
-@cache
-def _loaded(packed: bytes) -> tuple[Tagger, ChunkTable]:
-    tagger = pickle.loads(packed)
+def _passages(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which text each passage belongs to, and where it begins and ends with its margins, and without them."""
+    counts = -(-(ends - starts) // PASSAGE_WORDS)
+    texts = np.repeat(np.arange(len(starts)), counts)
+    begin = starts[texts] + PASSAGE_WORDS * (np.arange(len(texts)) - np.repeat(np.cumsum(counts) - counts, counts))
+    end = np.minimum(begin + PASSAGE_WORDS, ends[texts])
+    return texts, np.stack([np.maximum(begin - MARGIN_WORDS, starts[texts]), begin, end, np.minimum(end + MARGIN_WORDS, ends[texts])])
 
-    def evidence(words: list[str]) -> list[bytes]:
-        rows = word_evidence(*word_features(words, tagger.lexicon), len(words), tagger.weights).astype(np.float32)
-        raw, width = rows.tobytes(), 4 * rows.shape[1]
-        return [raw[i : i + width] for i in range(0, len(raw), width)]
 
-    return tagger, ChunkTable(evidence)
+def label_texts(texts: pa.Array, tagger: Tagger) -> tuple[list[str], np.ndarray]:
+    """The language of each text and the share of its words that it accounts for."""
+    words = blank_separated(texts)
+    distinct = words.distinct.to_pylist()
+    lettered = words.total(np.array([*map(has_letter, distinct)], np.int64)) > 0
+    if not tagger.languages or not lettered.any():
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    evidence = word_evidence(*word_features(distinct, tagger.lexicon), len(distinct), tagger.weights).astype(np.float32)
+    starts, ends = words.ends[:-1], np.where(lettered, words.ends[1:], words.ends[:-1])
+    owners, bounds = _passages(starts, ends)
+    shares = np.zeros((len(texts), len(tagger.languages)))
+    for k in range(0, len(owners), BATCH_PASSAGES):
+        first, begin, end, last = bounds[:, k : k + BATCH_PASSAGES]
+        lengths = last - first
+        before = np.cumsum(lengths) - lengths
+        places = words.places[np.repeat(first - before, lengths) + np.arange(lengths.sum())]
+        found, _ = forward_backward(evidence[places], lengths, tagger.transitions)
+        sums = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0, dtype=float)])
+        np.add.at(shares, owners[k : k + BATCH_PASSAGES], sums[before + end - first] - sums[before + begin - first])
+    shares /= np.maximum(ends - starts, 1)[:, None]
+    best = [tagger.languages[i] if known else UNDETERMINED for i, known in zip(shares.argmax(axis=1), lettered, strict=True)]
+    return best, np.minimum(shares.max(axis=1), 1.0)
 
 
-def label_texts(texts: list[str | None], packed: bytes) -> list[tuple[str, float]]:
-    """The language of each text and the share of its words that it accounts for."""
-    tagger, table = _loaded(packed)
-    out, todo = [(UNDETERMINED, 0.0)] * len(texts), []
-
-    def label_waiting() -> None:
-        sizes = np.array([n for _, n, _ in todo])
-        evidence = np.frombuffer(b"".join(e for _, _, e in todo), np.float32).reshape(-1, len(tagger.languages))
-        passages = np.array([min(PASSAGE_WORDS, n - start) for _, n, _ in todo for start in range(0, n, PASSAGE_WORDS)])
-        found, _ = forward_backward(evidence, passages, tagger.transitions)
-        shares = np.add.reduceat(found, np.cumsum(sizes) - sizes, axis=0, dtype=float) / sizes[:, None]
-        for (i, _, _), k, share in zip(todo, shares.argmax(axis=1), shares.max(axis=1), strict=True):
-            out[i] = tagger.languages[k], float(min(share, 1.0))
-        todo.clear()
-
-    waiting = 0
-    for i, text in enumerate(texts):
-        if tagger.languages and text is not None and _LETTER.search(text):
-            words = text.split()
-            todo.append((i, len(words), b"".join(table.values(words))))
-            waiting += len(words)
-        if todo and (waiting > BATCH_WORDS or i == len(texts) - 1):
-            label_waiting()
-            waiting = 0
-    return out
-
-
-def fit_tagger(labelled: DataFrame, docs_per_language: int = 300) -> Tagger:
-    """Train on up to ``docs_per_language`` texts of each ``lang``, chosen by a hash of ``doc_id``."""
+@cache
+def _loaded(packed: bytes) -> Tagger:
+    return pickle.loads(packed)
+
+
+def fit_tagger(labelled: DataFrame, docs_per_language: int = 300, bytes_per_language: int = 4_000_000) -> Tagger:
+    """Train on up to ``docs_per_language`` texts of each ``lang``, in the order of a hash of ``doc_id``.
+
+    No text is drawn for a language once it has ``bytes_per_language``, so one text at most goes beyond that.
+    """
     usable = labelled.where("lang is not null and text is not null")
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang").withColumn("draw", F.row_number().over(drawn)).where(F.col("draw") <= docs_per_language)
+    sized = usable.select("doc_id", "lang", F.octet_length("text").cast("long").alias("size")).withColumn("draw", F.row_number().over(drawn))
+    few = sized.where(F.col("draw") <= docs_per_language).withColumn("before", F.sum("size").over(drawn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    ids = few.where(F.col("before") < bytes_per_language)
     texts = usable.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").select("lang", "text", "doc_id")
     return train([(r["lang"], r["text"]) for r in sorted(texts.collect(), key=lambda r: (r["doc_id"], r["lang"], r["text"]))])
 
@@ -205,12 +220,14 @@ def identify(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ship_package(docs.sparkSession)
     packed = pickle.dumps(tagger)
 
-    def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def labelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.DataFrame(label_texts([*texts], packed), columns=["lang_pred", "score"])
+            for a, b in blocks(texts, BATCH_BYTES):
+                languages, scores = label_texts(texts[a:b], _loaded(packed))
+                yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    found = F.pandas_udf(labelled, "lang_pred string, score double")("text")
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), found.alias("found")).select("row", "found.*")
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), labelled("text").alias("found")).select("row", "found.*")
 
 
 def in_part(parts: int, part: int) -> Column:

@@ -9,7 +9,6 @@ without knowing the windows before them, and deficits carry across partitions as
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -23,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprank.llm.chunks import ChunkTable
 from shoprank.llm.corpus import read_documents, settle, ship_package
+from shoprank.llm.vocabulary import IdTable, blank_separated, blocks
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -35,7 +34,6 @@ TURN = 1 / 16
 #: Shares are counted in these parts.
 PARTS = 1 << 16
 MAX_BROADCAST_ROWS = 200_000
-_WORD = re.compile("[^ \t\n\x0b\x0c\r]+")
 
 
 class Rounds:
@@ -95,34 +93,42 @@ class Rounds:
 
 
 @cache
-def word_coder(tokenizer: str, dtype: str) -> ChunkTable:
-    """A table from words to their ids as bytes. Only for tokenizers that split at blanks and drop them."""
+def word_coder(tokenizer: str, dtype: str) -> IdTable:
+    """A table of words and their ids. Only for tokenizers that split at blanks and drop them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
 
-    def code(words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype).tobytes() for x in model.encode_batch(words, add_special_tokens=False)]
+    def code(words: list[str]) -> list[list[int]]:
+        return [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)]
 
-    if code(["ab cd\ne"]) != [b"".join(code(["ab", "cd", "e"]))]:
+    if code(["ab cd\ne"]) != [sum(code(["ab", "cd", "e"]), [])]:
         raise ValueError("this tokenizer keeps blanks, so its texts can't be cut into words")
-    return ChunkTable(code, limit=1_000_000)
+    return IdTable(code, dtype)
+
+
+def text_ids(texts: pa.Array, table: IdTable) -> pa.Array:
+    """The ids of each text as bytes, an end id last."""
+    ids, cuts = table.join(blank_separated(texts))
+    ids = np.insert(ids, cuts[1:], END_ID)
+    offsets = ((cuts + np.arange(len(cuts))) * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def _tokenised(tokenizer: str, dtype: str) -> Callable:
     """Adds each document's ids, and how many tokens its source has earlier in the same partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end, part, tokens = word_coder(tokenizer, dtype), np.array([END_ID], dtype).tobytes(), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            ids = [b"".join(table.values(_WORD.findall(text))) + end for text in batch["text"].to_pylist()]
-            before = []
-            for source, x in zip(batch["source"].to_pylist(), ids, strict=True):
+        table, part, tokens = word_coder(tokenizer, dtype), TaskContext.get().partitionId(), Counter()
+        for batch in (whole.slice(a, b - a) for whole in batches for a, b in blocks(whole["text"])):
+            ids, before = text_ids(batch["text"], table), []
+            sizes = np.diff(np.frombuffer(ids.buffers()[1], np.int32)) // np.dtype(dtype).itemsize
+            for source, n in zip(batch["source"].to_pylist(), sizes.tolist(), strict=True):
                 before.append(tokens[source])
-                tokens[source] += len(x) // np.dtype(dtype).itemsize
+                tokens[source] += n
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["source"], pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(ids, pa.binary())],
+                [batch["doc_id"], batch["source"], pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), ids],
                 ["doc_id", "source", "part", "before", "ids"],
             )
 

@@ -53,8 +53,12 @@ def _sum_before(window: WindowSpec) -> Column:
 
 
 def write_shards(shards: DataFrame, path: str) -> None:
-    """Write the shards to ``path``, a folder each, every file in slot order."""
-    shards.select("row.*", "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the column ``row`` of all shards to ``path``, a folder ``shard=N`` each, every file in slot order.
+
+    Places are settled first: a task that is repeated after a loss could deal its buckets in another order.
+    """
+    placed = settle(shards).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    placed.select("shard", "row").write.partitionBy("shard").parquet(path)
 
 
 def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -68,3 +69,37 @@ def space_separated(texts: pa.Array) -> Words:
     starts = np.flatnonzero(cuts)
     coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
     return Words(coded.dictionary.cast(pa.large_string()), coded.indices.to_numpy(), np.searchsorted(starts, ends - ends[0]))
+
+
+class IdTable:
+    """Token ids of distinct words, each word encoded once while it stays in the table.
+
+    A Python worker keeps its table from one task to the next, as Arrow and NumPy arrays. Past ``limit``
+    bytes it starts anew, so that it never holds more than the limit or the words of one call.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], dtype: str, limit: int = 40_000_000):
+        self.encode, self.dtype, self.limit = encode, dtype, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def join(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and where each text's begin and end."""
+        found = pc.index_in(words.distinct, self.words)
+        if found.null_count:
+            new = words.distinct.filter(found.is_null())
+            if self.words.nbytes + self.ids.nbytes + self.ends.nbytes + new.nbytes > self.limit:
+                self._clear()
+                new = words.distinct
+            ids = self.encode(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, ids)])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), self.dtype)])
+            found = pc.index_in(words.distinct, self.words)
+        places = found.to_numpy()[words.places]
+        sizes = np.diff(self.ends)[places]
+        ends = np.cumsum(sizes)
+        chosen = np.repeat(self.ends[places] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.ids[chosen], np.append(0, ends)[words.ends]

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def docs(spark):
 
 
 def test_exact_copies_keep_the_largest_id(docs):
-    found = exact_dedup.find_copies(docs.select("doc_id", "text")).collect()
+    found = [Row(**r.asDict() | {"doc_id": r.row.doc_id}) for r in exact_dedup.find_copies(docs).collect()]
     same = [r for r in found if r.doc_id in (7, 8)]
     assert {r.keep_id for r in same} == {8} and {r.group_size for r in same} == {3} and sum(r.kept for r in same) == 1
     assert {r.doc_id: r.keep_id for r in found}[0] == 1 and len(found) == len(TEXTS) + 2
@@ -39,6 +40,12 @@ def test_shards_are_even_and_without_gaps(docs):
     assert sorted(str(r.row) for r in found) == sorted(str(r) for r in docs.collect())
 
 
+def test_written_shards_hold_every_row(docs, spark, tmp_path):
+    sharding.write_shards(sharding.shuffle_into_shards(docs, 5, bucket_bytes=1000), f"{tmp_path}/shards")
+    found = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert sorted(str(r.row) for r in found) == sorted(str(r) for r in docs.collect()) and {r.shard for r in found} == {*range(5)}
+
+
 def test_shared_lines_stay_in_the_last_document(docs):
     found = {r.row.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert (found[4].kept_text, found[5].kept_text, found[6].kept_text) == ("one\nend", "two\n", f"{SHARED}\nthree")
@@ -156,11 +163,23 @@ def test_hosts_and_measures(docs):
 
 def test_languages_of_texts():
     samples = [("en", "the thing with that and this one"), ("de", "der und das ist nicht auch über")] * 5
-    import pickle
+    tagger = language_id.train(samples, sequences=50, rounds=10)
+    languages, scores = language_id.label_texts(pa.array([None, "12 34", "½ ² Ⅷ", "that thing " * 300, "nicht das", ""]), tagger)
+    assert languages == ["und", "und", "und", "en", "de", "und"] and all(0 <= s <= 1 for s in scores)
+
+
+def test_passages_are_labelled_as_if_uncut(monkeypatch):
+    samples = [("en", "the thing with that and this one in no"), ("de", "der und das ist nicht auch über in no")] * 5
+    tagger, rng = language_id.train(samples, sequences=50, rounds=10), random.Random(5)
+    text = pa.array([" ".join(rng.choice(samples[i // 90 % 2][1].split()) for i in range(2000))])
+    _, cut = language_id.label_texts(text, tagger)
+    monkeypatch.setattr(language_id, "PASSAGE_WORDS", 5000)
+    assert language_id.label_texts(text, tagger)[1] == pytest.approx(cut, abs=1e-5)
+
 
-    packed = pickle.dumps(language_id.train(samples, sequences=50, rounds=10))
-    found = language_id.label_texts([None, "12 34", "that thing " * 300, "nicht das"], packed)
-    assert [x for x, _ in found] == ["und", "und", "en", "de"] and all(0 <= s <= 1 for _, s in found)
+def test_a_very_long_word_is_learned_from_once():
+    samples = [("en", "the thing with that"), ("de", "der und das ist"), ("en", "x" * 1_000_000)]
+    assert language_id.label_texts(pa.array(["that thing"]), language_id.train(samples, sequences=50, rounds=2))[0] == ["en"]
 
 
 def test_scores_beat_word_frequencies_in_mixed_languages(spark):
