@@ -8,6 +8,8 @@ fill a missing category from the brand's most recent view.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,13 +110,15 @@ def brand_category_lookup(views: DataFrame) -> DataFrame:
     )
 
 
-def backfill_category(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Fill a missing category from the brand lookup (exact brand text), else 'not set'."""
+def backfill_category(lines: DataFrame, lookup: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Fill a missing category from the brand lookup (exact brand text), else 'not set'.
+
+    ``lines`` may also be sums of lines by brand and category."""
     filled = lines.join(lookup.withColumnRenamed("category", "brand_category"), "brand", "left")
     return filled.select(
         *[
             F.coalesce("category", "brand_category", F.lit("not set")).alias("category") if c == "category" else c
-            for c in LINE_COLUMNS
+            for c in columns
         ]
     )
 

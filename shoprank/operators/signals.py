@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoprank.functions.time import recency_weight
+from shoprank.operators.orders import backfill_category
 
 GRAINS = ("product_id", "brand", "category")
 
@@ -42,6 +43,20 @@ def purchase_totals(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
+def category_purchase_totals(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``purchase_totals`` by category, for lines whose missing categories come from the brand ``lookup``.
+
+    Lines are summed by brand and own category first. Only these sums are shuffled and meet the
+    lookup, so a brand that sells a third of all lines is one row by then."""
+    sums = lines.groupBy("brand", "category").agg(
+        F.sum("price").alias("price"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    return backfill_category(sums, lookup, sums.columns).groupBy("category").agg(
+        _sum0("price").alias("price"),
+        _sum0("quantity").alias("no_of_purchases"),
+        F.sum("lines").alias("no_of_unique_purchases"),
+    )
+
+
 def wishlist_to_cart_totals(moves: DataFrame, key: str) -> DataFrame:
     return _by_key(moves, key).groupBy(key).agg(
         _sum0("price").alias("price"), F.count(F.lit(1)).alias("adds_to_cart_from_wishlist")

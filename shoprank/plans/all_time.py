@@ -11,7 +11,7 @@ from shoprank.operators.scoring import (
     adaptive_weights, fixed_weights, rescale_score, score_signals,
 )
 from shoprank.operators.signals import (
-    cart_totals, click_counts, join_signals, lookup_key, purchase_totals, wishlist_add_totals,
+    cart_totals, click_counts, join_signals, lookup_key, wishlist_add_totals,
     wishlist_to_cart_totals,
 )
 from shoprank.plans.defaults import (
@@ -32,7 +32,7 @@ def signals_of(logs: Conformed, key: str, how: str = "inner") -> DataFrame:
     joined = join_signals(
         [
             click_counts(logs.views, key),
-            purchase_totals(logs.lines(), key).drop("price"),
+            logs.purchases(key).drop("price"),
             wishlist_to_cart_totals(logs.wishlist_to_cart, key).drop("price"),
             cart_totals(logs.cart, key).drop("price", "quantity"),
         ],
@@ -64,15 +64,15 @@ def category_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase_totals(conformed_logs(spark, tables_dir).lines(), "product_id")
+    return conformed_logs(spark, tables_dir).purchases("product_id")
 
 
 def brand_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase_totals(conformed_logs(spark, tables_dir).lines(), "brand")
+    return conformed_logs(spark, tables_dir).purchases("brand")
 
 
 def category_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase_totals(conformed_logs(spark, tables_dir).lines(), "category")
+    return conformed_logs(spark, tables_dir).purchases("category")
 
 
 def product_wishlist_to_cart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

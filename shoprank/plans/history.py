@@ -11,6 +11,7 @@ from shoprank.functions.time import event_date, in_trailing_days, in_trailing_mo
 from shoprank.operators.brands import spelling_lookup
 from shoprank.operators.events import first_deliveries, stack_logs
 from shoprank.operators.orders import explode_order_lines, order_lines, parse_orders, repair_line_fields
+from shoprank.operators.ranks import average_ranks
 from shoprank.operators.scoring import fixed_weights, popularity_score
 from shoprank.plans.defaults import AS_OF, DECAY_RATE, EARLIER_AS_OF, FIXED_IMPORTANCES, W_PURCHASE, WINDOW_DAYS, WINDOW_MONTHS
 from shoprank.plans.inputs import Conformed, conformed_logs
@@ -116,12 +117,6 @@ def _mode_signals(df: DataFrame, signal: str, cutoff: str, rate: float) -> DataF
     return totals.select("product_id", by_mode.alias("m")).select("product_id", "m.mode", F.lit(signal).alias("signal"), "m.amount")
 
 
-def _average_rank(group: str, value: str) -> Column:
-    """Rank of ``value`` within ``group``; equal values share their average rank."""
-    same = F.count(F.lit(1)).over(Window.partitionBy(group, value))
-    return F.rank().over(Window.partitionBy(group).orderBy(value)) + (same - 1) / 2
-
-
 def popularity_mode_backtest(
     spark: SparkSession, tables_dir: str, cutoff: str = EARLIER_AS_OF, until: str = AS_OF, rate: float = DECAY_RATE,
 ) -> DataFrame:
@@ -146,9 +141,8 @@ def popularity_mode_backtest(
     later = reliable_checkpoint(spark, sold.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("quantity").alias("units")))
     judged = scores.join(later, "product_id", "left").select(
         "mode", F.round("popularity_score", 9).alias("score"), F.coalesce("units", F.lit(0.0)).alias("units"))
-    ranked = judged.select(
-        "mode", "units", F.when(F.col("score").isNotNull(), _average_rank("mode", "score")).alias("by_score"),
-        _average_rank("mode", "units").alias("by_units"))
+    judged = reliable_checkpoint(spark, judged)
+    ranked = average_ranks(average_ranks(judged, "mode", "score", "by_score"), "mode", "units", "by_units")
     results = ranked.groupBy("mode").agg(
         F.count(F.lit(1)).alias("products"), F.corr("by_score", "by_units").alias("rank_correlation"), F.sum("units").alias("captured"))
     total = later.agg(F.sum("units").alias("total")).select("total", F.explode(F.array(*map(F.lit, MODES))).alias("mode"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoprank.operators.conform import (
     conform_cart, conform_orders, conform_views, conform_wishlist, conform_wishlist_to_cart,
 )
-from shoprank.operators.orders import order_lines
+from shoprank.operators.orders import brand_category_lookup, order_lines
+from shoprank.operators.signals import category_purchase_totals, purchase_totals
 from shoprank.sources.logs import load_logs
 
 
@@ -25,6 +26,11 @@ class Conformed:
         """Repaired order lines; the category is back-filled from these views' brand lookup."""
         return order_lines(self.orders, self.views if backfill else None)
 
+    def purchases(self, key: str) -> DataFrame:
+        """Purchase totals by ``key``. Only those by category need the brand lookup."""
+        lines = self.lines(backfill=False)
+        return category_purchase_totals(lines, brand_category_lookup(self.views)) if key == "category" else purchase_totals(lines, key)
+
 
 def conformed_logs(spark: SparkSession, tables_dir: str) -> Conformed:
     raw = load_logs(spark, tables_dir)

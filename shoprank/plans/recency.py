@@ -29,7 +29,7 @@ def weighted_clicks(logs: Conformed, key: str, as_of: str, rate: float) -> DataF
 
 def weighted_purchases(logs: Conformed, key: str, as_of: str, rate: float) -> DataFrame:
     return weighted_counts(
-        logs.lines(), key, as_of, rate, "no_of_unique_purchases", "weighted_unique_purchases",
+        logs.lines(backfill=key == "category"), key, as_of, rate, "no_of_unique_purchases", "weighted_unique_purchases",
         quantity_weighted_name="weighted_purchases",
     )
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprank.functions.time import in_trailing_days, in_trailing_months, may_be_after, window_start_date
-from shoprank.operators.orders import order_lines
 from shoprank.operators.scoring import fixed_weights, score_signals
-from shoprank.operators.signals import cart_totals, click_counts, join_signals, purchase_totals, wishlist_add_totals
+from shoprank.operators.signals import cart_totals, click_counts, join_signals, wishlist_add_totals
 from shoprank.plans.defaults import AS_OF, EARLIER_AS_OF, FIXED_IMPORTANCES, W_PURCHASE, WINDOW_DAYS, WINDOW_MONTHS
 from shoprank.plans.inputs import Conformed, conformed_logs
 from shoprank.session import output_path, reliable_checkpoint
@@ -56,7 +55,7 @@ def window_signals_of(logs: Conformed, key: str) -> DataFrame:
     joined = join_signals(
         [
             click_counts(logs.views, key),
-            purchase_totals(order_lines(logs.orders, logs.views), key).drop("price"),
+            logs.purchases(key).drop("price"),
             wishlist_add_totals(logs.wishlist, key).drop("price"),
             cart_totals(logs.cart, key).drop("price", "quantity"),
         ],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.brands import spelling_lookup
 from shoprank.operators.events import DELIVERY_ORDER, first_deliveries
+from shoprank.operators.ranks import average_ranks
 from shoprank.plans import all_time, history, recency, windowed
 from shoprank.plans.imports import import_csv_logs
 from shoprank.plans.inputs import conformed_logs
@@ -122,3 +123,14 @@ def test_csv_import_keeps_text_and_starts_other_jobs(spark, tmp_path):
     assert next(r for r in rows if r["id"] == "v2")["brand"] is None
     assert sum(r["log"] == "wishlist_to_cart" and r["product_id"] is None for r in rows) == 1
     assert [r["product_id"] for r in all_time.product_signals(spark, out, str(tmp_path / "signals")).collect()] == [12]
+
+
+def test_average_ranks_over_many_partitions(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.choice([None, 0.0, 0.0, float(rng.randrange(40))])) for _ in range(500)] + [(None, 1.0)]
+    found = average_ranks(spark.createDataFrame(rows, "mode string, score double").repartition(7), "mode", "score", "rank").collect()
+    assert len(found) == len(rows)
+    for mode, score, rank in ((r["mode"], r["score"], r["rank"]) for r in found):
+        same = [s for m, s in rows if m == mode and s is not None]
+        ranked = mode is not None and score is not None
+        assert rank == (sum(s < score for s in same) + (same.count(score) + 1) / 2 if ranked else None)
