@@ -97,6 +97,15 @@ def streaming_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_appended(spark, lines_table, schema).select(*LINE_COLUMNS)
 
 
+def _upsert_batch(spark: SparkSession, batch: DataFrame, table: str, key: str | list[str]) -> None:
+    """Upsert a micro-batch. An upsert reads its rows twice, so they are kept meanwhile and the stream's state is updated once."""
+    batch.persist()
+    try:
+        upsert_by_key(spark, batch, table, key)
+    finally:
+        batch.unpersist()
+
+
 # ---- per-product signals ------------------------------------------------------------------
 
 SIGNALS = ("clicks", "no_of_purchases", "no_of_unique_purchases", "adds_to_cart_from_wishlist", "no_of_adds_to_cart")
@@ -134,7 +143,7 @@ def start_product_signals(spark: SparkSession, source_dir: str, table: str, chec
     totals = running_totals(signal_increments(views, orders, moves, cart))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, "product_id")
+        _upsert_batch(spark, batch, table, "product_id")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -169,7 +178,7 @@ def start_daily_brand_views(spark: SparkSession, source_dir: str, table: str, ch
     views = conform_views(log_stream(spark, source_dir, "product_viewed", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, ["brand", "event_date"])
+        _upsert_batch(spark, batch, table, ["brand", "event_date"])
 
     writer = daily_brand_views(views).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
