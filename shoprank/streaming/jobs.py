@@ -2,7 +2,7 @@
 brand view counts.
 
 Sources are folders of Parquet files, one log per file-name prefix, read in file order with a
-bounded number of files per micro-batch. Sinks are written from ``foreachBatch``:
+bounded size of each micro-batch. Sinks are written from ``foreachBatch``:
 
 - order lines and quarantined payloads append one folder per batch id; a batch replayed after
   a failure overwrites its own folder, so each input row lands exactly once;
@@ -26,14 +26,17 @@ from shoprank.sources.schemas import LOG_SCHEMAS
 from shoprank.sources.sinks import read_keyed_table, upsert_by_key
 
 BATCH_PREFIX = "batch="
+#: A micro-batch takes files of a log up to this size. Each one costs a round of state and table writes, however few rows it has.
+BATCH_BYTES = 1 << 30
 
 
-def log_stream(spark: SparkSession, source_dir: str, kind: str, max_files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, source_dir: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one log from ``source_dir`` by its declared schema: files ``<kind>*.parquet``, or the part
-    files of table folders of such a name."""
+    files of table folders of such a name. Micro-batches are bounded by size unless a number of files is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (
         spark.readStream.schema(LOG_SCHEMAS[kind])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .parquet(f"{source_dir.rstrip('/')}/{kind}*.parquet")
     )
 
@@ -174,7 +177,7 @@ def daily_brand_views(views: DataFrame) -> DataFrame:
 
 
 def start_daily_brand_views(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                            available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     views = conform_views(log_stream(spark, source_dir, "product_viewed", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:

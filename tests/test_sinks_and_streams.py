@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoprank.plans import all_time
@@ -83,3 +84,12 @@ def test_streams_read_the_part_files_of_table_folders(spark, sf0001, tmp_path):
     stream = log_stream(spark, str(tmp_path), "product_viewed").writeStream.format("memory").queryName("streamed_views").trigger(availableNow=True).start()
     stream.awaitTermination()
     assert spark.table("streamed_views").count() == views.count()
+
+
+@pytest.mark.parametrize("start, tables", [
+    (jobs.start_daily_brand_views, ["views"]),
+])
+def test_small_files_share_a_batch(spark, sf0001, tmp_path, start, tables):
+    query = start(spark, _landing(spark, sf0001), *[str(tmp_path / t) for t in tables], str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 1
