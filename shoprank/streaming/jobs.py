@@ -76,7 +76,7 @@ def _run(query: StreamingQuery) -> None:
 # ---- order lines --------------------------------------------------------------------------
 
 def start_order_lines(spark: SparkSession, source_dir: str, lines_table: str, quarantine_table: str,
-                      checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                      checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     orders = conform_orders(log_stream(spark, source_dir, "order_completed", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -89,6 +89,7 @@ def test_streams_read_the_part_files_of_table_folders(spark, sf0001, tmp_path):
 @pytest.mark.parametrize("start, tables", [
     (jobs.start_daily_brand_views, ["views"]),
     (jobs.start_product_signals, ["totals"]),
+    (jobs.start_order_lines, ["lines", "rejected"]),
 ])
 def test_small_files_share_a_batch(spark, sf0001, tmp_path, start, tables):
     query = start(spark, _landing(spark, sf0001), *[str(tmp_path / t) for t in tables], str(tmp_path / "ckpt"))
