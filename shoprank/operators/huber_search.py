@@ -65,11 +65,12 @@ class Sums(NamedTuple):
         return np.append(solved, scale)
 
 
-def _sums(rows: DataFrame, features: Sequence[str], lines: dict[tuple, np.ndarray], folds: Sequence[int]) -> dict[tuple, Sums]:
+def _sums(rows: DataFrame, features: Sequence[str], lines: dict[tuple, np.ndarray], folds: Sequence[int], in_repeat: int | None) -> dict[tuple, Sums]:
     """The sums for each ((alpha, epsilon), left-out fold)."""
     keys = list(lines)
     # A line meets the rows of every fold but its own: some thousand rows at most.
-    given = [(k, f, *map(float, lines[key][:-1]), float(lines[key][-1] * key[0][1])) for k, key in enumerate(keys) for f in folds if f != key[1]]
+    given = [(k, f, *map(float, lines[key][:-1]), float(lines[key][-1] * key[0][1])) for k, key in enumerate(keys)
+             for f in folds if f != key[1] and (in_repeat is None or f // in_repeat == key[1] // in_repeat)]
     if not given:
         return {}
     slopes, columns = [f"w{i}" for i in range(len(features))], ["one", *features, "label"]
@@ -89,11 +90,15 @@ def _sums(rows: DataFrame, features: Sequence[str], lines: dict[tuple, np.ndarra
     return found
 
 
-def fit_huber(rows: DataFrame, features: Sequence[str], settings: Sequence[HuberParams], folds: Sequence[int]) -> dict[tuple[int, int], Line]:
+def fit_huber(rows: DataFrame, features: Sequence[str], settings: Sequence[HuberParams], folds: Sequence[int],
+              in_repeat: int | None = None) -> dict[tuple[int, int], Line]:
     """Fit every setting on the rows outside each fold: {(setting, fold): line}.
 
     ``rows`` has ``features``, ``label`` and ``fold``; rows of the fold ``HOLD_OUT`` are never fitted on. A fit stops when a
     step moves no coefficient by more than ``tol``, or after ``max_iter`` steps. Folds without any other rows are missing.
+
+    If the rows are dealt into folds repeatedly, the folds are numbered on from repeat to repeat, ``in_repeat`` in each. A fit
+    then takes the rows of its own repeat.
     """
     alike, trained = defaultdict(list), sorted({r["fold"] for r in rows.select("fold").distinct().collect()} - {HOLD_OUT})
     for k, p in enumerate(settings):
@@ -103,7 +108,7 @@ def fit_huber(rows: DataFrame, features: Sequence[str], settings: Sequence[Huber
     best, found, step = {}, {}, 0
     while lines:
         step += 1
-        sums = _sums(rows, features, lines, trained)
+        sums = _sums(rows, features, lines, trained, in_repeat)
         lines = {key: line for key, line in lines.items() if key in sums}
         for key, line in list(lines.items()):
             (setting, fold), loss = key, sums[key].loss(line, *key[0])

@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprank.operators.huber_search import fit_huber, line_errors
 from shoprank.operators.models import (
     BoostedParams, ForestParams, HuberParams, assemble, assign_folds, assign_split, boosted, compact,
-    family_defaults, fit, forest, huber, linear_coefficients, ridge_normal_equations, run_parallel,
+    family_defaults, fit, fold_of, forest, huber, linear_coefficients, regression_metrics, ridge_normal_equations, run_parallel,
     split_importances,
     tree_importances,
 )
@@ -150,14 +151,13 @@ def ridge_coefficients(spark: SparkSession, tables_dir: str, alpha: float = 1.0)
 
 def repeated_kfold_scores(spark: SparkSession, tables_dir: str, k: int = 10, repeats: int = 10, seed: int = SEED) -> DataFrame:
     train = assign_split(_product_table(spark, tables_dir), "product_id", TEST_SHARE, seed).where(F.col("split") == "train")
-    data = compact(assemble(train, FEATURES, LABEL, keep=("product_id",)))
-    table = tuning.FoldedTable(data, assign_folds(data, "product_id", k, repeats, seed), "product_id")
-
-    def task(r, f):
-        return lambda: (table.score(lambda n: huber(HuberParams(), n), f, r) or tuning.NO_SCORE)["r2"]
-
+    repeated = train.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    fold = (F.col("repeat") - 1) * k + fold_of("product_id", k, F.col("repeat"), seed)
+    rows = reliable_checkpoint(spark, repeated.select(*FEATURES, F.col(LABEL).cast("double").alias("label"), fold.alias("fold")))
+    lines = fit_huber(rows, FEATURES, [HuberParams()], range(k * repeats), in_repeat=k)
+    found = {r["fold"]: r["r2"] for r in regression_metrics(line_errors(rows, FEATURES, lines), ["fold"]).collect()} if lines else {}
     keys = [(r, f) for r in range(1, repeats + 1) for f in range(k)]
-    scores = run_parallel([task(r, f) for r, f in keys])
+    scores = [found.get((r - 1) * k + f) for r, f in keys]
     vals = [s for s in scores if s is not None]
     mean = sum(vals) / len(vals) if vals else None
     mean_abs = sum(abs(v) for v in vals) / len(vals) if vals else None

@@ -31,3 +31,18 @@ def test_split_shares_follow_from_split_counts(spark, sf001):
     rows = learning.boosted_split_importances(spark, sf001).collect()
     total = sum(r.splits for r in rows)
     assert len(rows) == 3 and total > 0 and all(math.isclose(r.weight, r.splits / total) for r in rows)
+
+
+def _jobs_of(spark, run) -> int:
+    """How many Spark jobs ``run`` starts."""
+    tracker = spark.sparkContext.statusTracker()
+    first = max(tracker.getJobIdsForGroup(), default=-1)
+    run()
+    return max(tracker.getJobIdsForGroup()) - first
+
+
+def test_repeated_folds_are_fitted_side_by_side(spark, sf001):
+    found = []
+    assert _jobs_of(spark, lambda: found.extend(learning.repeated_kfold_scores(spark, sf001).collect())) < 150
+    once = {r.fold: r.r2 for r in learning.repeated_kfold_scores(spark, sf001, repeats=1).collect()}
+    assert len(found) == 100 and {r.fold: r.r2 for r in found if r.repeat == 1} == pytest.approx(once, abs=1e-6)
