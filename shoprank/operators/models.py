@@ -118,6 +118,7 @@ class BoostedParams:
     num_rounds: int = 100
     feature_fraction: float = 1.0
     seed: int = 123
+    first_rate: float | None = None  # of the first tree, if not the learning rate; not applied by ``boosted``, which always takes it whole
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,13 @@ class HuberParams:
     tol: float = 0.00001
 
 
+@dataclass(frozen=True)
+class LinearParams:
+    penalty: float = 0.0
+    l1_share: float = 0.0
+    of_sum: bool = False  # the penalty is held against the summed squared errors, not their mean
+
+
 def _depth(d: int) -> int:
     return MLLIB_MAX_DEPTH if d <= 0 or d > MLLIB_MAX_DEPTH else d
 

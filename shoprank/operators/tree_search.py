@@ -112,7 +112,7 @@ def fit_boosted(table: CellTable, settings: Sequence[BoostedParams], folds: Sequ
             p, members = tasks[task]
             rounds = sorted({settings[k].num_rounds for k in members})
             seeds = np.full(len(folds), p.seed, np.uint64)
-            for done, trees in zip(rounds, boost(_bins(cells, features), Weights(weight, weight, total), _rules(p, len(folds), features), seeds, p.learning_rate, rounds)):
+            for done, trees in zip(rounds, boost(_bins(cells, features), Weights(weight, weight, total), _rules(p, len(folds), features), seeds, p.learning_rate, rounds, p.first_rate)):
                 yield pd.DataFrame([
                     (k, fold, cells[w], trees.predicted[m, w], trees.gains[m], trees.splits[m].astype(float))
                     for k in members if settings[k].num_rounds == done for m, (fold, w) in enumerate(zip(folds, wanted))

@@ -117,10 +117,12 @@ def grow(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, dr
     return Trees(predicted, gains, splits, depth - 1)
 
 
-def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, rate: float, rounds: Sequence[int]) -> Iterator[Trees]:
+def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, rate: float, rounds: Sequence[int],
+          first_rate: float | None = None) -> Iterator[Trees]:
     """Gradient boosting on squared error: from the mean label on, each tree is fitted to what the ones before it left.
 
     Yields the models as they are after each of ``rounds``, in rising order. Each tree draws its features.
+    The first tree counts by ``first_rate``, if given.
     """
     count = np.maximum(weights.weight.sum(axis=1, keepdims=True), 1)
     predicted = np.repeat(weights.total.sum(axis=1, keepdims=True) / count, len(bins), axis=1)
@@ -128,7 +130,7 @@ def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, r
     for done in range(1, max(rounds) + 1):
         left = weights._replace(total=weights.total - weights.weight * predicted)
         tree = grow(bins, left, rules, mixed(seeds, done), draw_for_tree=True)
-        predicted = predicted + rate * tree.predicted
+        predicted = predicted + (first_rate if done == 1 and first_rate is not None else rate) * tree.predicted
         gains, splits, deepest = gains + tree.gains, splits + tree.splits, max(deepest, tree.depth)
         if done in rounds:
             yield Trees(predicted, gains, splits, deepest)

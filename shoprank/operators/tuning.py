@@ -2,7 +2,7 @@
 
 A search scores every parameter combination by its mean error over hashed folds, each fold predicted by a
 model fitted on the others. All combinations and folds of a family are fitted in one sweep: trees from a table
-of binned cells (``tree_search``), Huber regressions from shared sums (``huber_search``).
+of binned cells (``tree_search``), linear and Huber regressions from shared sums (``linear_search``, ``huber_search``).
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoprank.operators.huber_search import fit_huber, line_errors
-from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, fold_of, metrics_row, regression_metrics
+from shoprank.operators.linear_search import fit_linear
+from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, LinearParams, fold_of, metrics_row, regression_metrics
 from shoprank.operators.tree_search import HOLD_OUT, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
 from shoprank.session import reliable_checkpoint
 
@@ -98,22 +99,24 @@ class Search:
     def _folded(self, k: int) -> DataFrame:
         return self.rows.withColumn("fold", F.when(F.col("held_out"), HOLD_OUT).otherwise(fold_of("key", k, seed=self.seed)))
 
-    def means(self, family: str, grid: Sequence, k: int, metric: str = "r2") -> list[float | None]:
-        """Mean of a metric over the folds, for each setting of ``grid``. Folds without a score are skipped."""
+    def scores(self, family: str, grid: Sequence, k: int) -> dict[int, list[Row]]:
+        """``n``, ``r2``, ``mae`` and ``rmse`` of each fold, by the place of a setting in ``grid``."""
         rows = self._folded(k)
-        if family == "huber":
-            folds = range(k)
-            errors = regression_metrics(line_errors(rows, self.features, fit_huber(rows, self.features, grid, folds)), ["setting", "fold"])
+        if family in LINE_FITS:
+            errors = regression_metrics(line_errors(rows, self.features, LINE_FITS[family](rows, self.features, grid, range(k))), ["setting", "fold"])
         else:
             table = CellTable(rows, len(self.features))
             fits = reliable_checkpoint(rows.sparkSession, TREE_FITS[family](table, grid, table.folds))
             errors = fold_errors(table.rows, fits)
         scores = defaultdict(list)
         for r in errors.orderBy("setting", "fold").collect():
-            if r[metric] is not None:
-                scores[r["setting"]].append(r[metric])
-        # Rounded, so that equal settings tie however Spark adds up their errors.
-        return [round(sum(x) / len(x), 12) if (x := scores[i]) else None for i in range(len(grid))]
+            scores[r["setting"]].append(r)
+        return scores
+
+    def means(self, family: str, grid: Sequence, k: int, metric: str = "r2") -> list[float | None]:
+        """Mean of a metric over the folds, for each setting of ``grid``. Folds without a score are skipped."""
+        scores = self.scores(family, grid, k)
+        return [mean_score(scores[i], metric) for i in range(len(grid))]
 
     def best(self, family: str, grid: Sequence, k: int) -> tuple[list[float | None], int]:
         """Mean R² of each setting, and the place of the best one."""
@@ -136,6 +139,13 @@ class Search:
 
 
 TREE_FITS = {"forest": fit_forests, "boosted": fit_boosted}
+LINE_FITS = {"linear": fit_linear, "huber": fit_huber}
+
+
+def mean_score(folds: Sequence[Row], metric: str) -> float | None:
+    """Mean of a metric over the folds that have it, rounded, so that equal settings tie however Spark adds up their errors."""
+    found = [r[metric] for r in folds if r[metric] is not None]
+    return round(sum(found) / len(found), 12) if found else None
 
 
 def best_index(means: Sequence[float | None]) -> int:
@@ -157,6 +167,19 @@ def search_rows(params: Sequence, means: Sequence[float | None], best: int, colu
     return rows
 
 
+#: The compared families with MLlib's default settings. MLlib takes the first boosted tree whole.
+FAMILY_DEFAULTS = {
+    "linear": ("linear", LinearParams()),
+    "ridge": ("linear", LinearParams(penalty=1.0, of_sum=True)),
+    "lasso": ("linear", LinearParams(penalty=1.0, l1_share=1.0)),
+    "elastic_net": ("linear", LinearParams(penalty=1.0, l1_share=0.5)),
+    "huber": ("huber", HuberParams()),
+    "decision_tree": ("boosted", BoostedParams(max_depth=5, num_rounds=1, first_rate=1.0)),
+    "random_forest": ("forest", ForestParams(num_trees=20, max_depth=5, max_features=1)),
+    "boosted_trees": ("boosted", BoostedParams(max_depth=5, learning_rate=0.1, num_rounds=20, first_rate=1.0)),
+}
+
+
 # Tie order of the model choice, and whether its R² counts by absolute value.
 FAMILY_ORDER = ("forest", "boosted", "huber")
 ABSOLUTE_R2 = {"forest": True, "boosted": True, "huber": False}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoprank.operators.huber_search import fit_huber, line_errors
 from shoprank.operators.models import (
     BoostedParams, ForestParams, HuberParams, assemble, assign_folds, assign_split, boosted, compact,
-    family_defaults, fit, fold_of, forest, huber, linear_coefficients, regression_metrics, ridge_normal_equations, run_parallel,
+    fit, fold_of, forest, huber, linear_coefficients, regression_metrics, ridge_normal_equations, run_parallel,
     split_importances,
     tree_importances,
 )
@@ -167,24 +167,13 @@ def repeated_kfold_scores(spark: SparkSession, tables_dir: str, k: int = 10, rep
 
 def regressor_leaderboard(spark: SparkSession, tables_dir: str, k: int = 15, seed: int = SEED) -> DataFrame:
     """Every family with default settings, cross-validated on all training-table rows."""
-    data = compact(assemble(_product_table(spark, tables_dir), FEATURES, LABEL, keep=("product_id",)))
-    table = tuning.FoldedTable(data, assign_folds(data, "product_id", k, 1, seed), "product_id")
-    families = list(family_defaults(1))
-
-    def task(name, f):
-        return lambda: table.score(lambda n: family_defaults(n)[name], f)
-
-    keys = [(name, f) for name in families for f in range(k)]
-    results = dict(zip(keys, run_parallel([task(nm, f) for nm, f in keys])))
-    rows = []
-    for name in families:
-        ms = [results[(name, f)] for f in range(k) if results[(name, f)] is not None]
-
-        def mean(metric):
-            vals = [m[metric] for m in ms if m[metric] is not None]
-            return sum(vals) / len(vals) if vals else None
-
-        rows.append((name, mean("r2"), mean("mae"), mean("rmse")))
+    table, scores = reliable_checkpoint(spark, _product_table(spark, tables_dir)), {}
+    search = None if table.isEmpty() else tuning.Search(table, "product_id", FEATURES, LABEL, seed=seed)
+    for family in {f: None for f, _ in tuning.FAMILY_DEFAULTS.values()} if search else ():
+        names = [name for name, (f, _) in tuning.FAMILY_DEFAULTS.items() if f == family]
+        found = search.scores(family, [tuning.FAMILY_DEFAULTS[name][1] for name in names], k)
+        scores |= {name: found[i] for i, name in enumerate(names)}
+    rows = [(name, *(tuning.mean_score(scores.get(name, ()), m) for m in ("r2", "mae", "rmse"))) for name in tuning.FAMILY_DEFAULTS]
     ranked = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else float("-inf")), r[0]))
     out = [(r[0], r[1], r[2], r[3], ranked.index(r) + 1) for r in rows]
     return spark.createDataFrame(out, "model string, mean_r2 double, mean_mae double, mean_rmse double, rank int")

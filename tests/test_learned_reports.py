@@ -46,3 +46,7 @@ def test_repeated_folds_are_fitted_side_by_side(spark, sf001):
     assert _jobs_of(spark, lambda: found.extend(learning.repeated_kfold_scores(spark, sf001).collect())) < 150
     once = {r.fold: r.r2 for r in learning.repeated_kfold_scores(spark, sf001, repeats=1).collect()}
     assert len(found) == 100 and {r.fold: r.r2 for r in found if r.repeat == 1} == pytest.approx(once, abs=1e-6)
+
+
+def test_leaderboard_fits_its_folds_side_by_side(spark, sf001):
+    assert _jobs_of(spark, lambda: learning.regressor_leaderboard(spark, sf001)) < 250

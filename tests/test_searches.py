@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoprank.operators.huber_search import fit_huber
-from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, huber
+from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
 from shoprank.operators.tree_search import HOLD_OUT, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
 from shoprank.operators.trees import UNLIMITED, Rules, Weights, boost, grow
-from shoprank.operators.tuning import BOOSTED_GRID, FOREST_GRID, HUBER_GRID, Search
+from shoprank.operators.tuning import BOOSTED_GRID, FAMILY_DEFAULTS, FOREST_GRID, HUBER_GRID, Search
 from shoprank.plans import learning
 
 FEATURES = ["clicks", "wishlist", "cart"]
@@ -124,6 +124,17 @@ def test_huber_sweep_equals_single_fits(planted):
             assert np.allclose([line.intercept, *line.slopes], [other.intercept, *other.coefficients], atol=1e-4)
 
 
+def test_compared_families_are_those_of_mllib(planted):
+    search, train = Search(planted, "id", FEATURES, "label"), assemble(planted.withColumn("fold", fold_of("id", 3)), FEATURES, "label", keep=("fold",)).cache()
+    names = [n for n, (family, _) in FAMILY_DEFAULTS.items() if family != "huber"]
+    for name in names:
+        family, setting = FAMILY_DEFAULTS[name]
+        got = next(r for r in search.scores(family, [setting], 3)[0] if r.fold == 0)
+        outside = train.where("fold <> 0")
+        want = metrics_row(family_defaults(outside.count())[name].fit(outside).transform(train.where("fold = 0")))
+        assert got.rmse == pytest.approx(want["rmse"], **({"rel": 1e-4} if family == "linear" else {"rel": 0.1})), name
+
+
 def test_searches_find_the_planted_signal(planted):
     search = Search(planted, "id", FEATURES, "label", "test")
     for family, grid in (("forest", [ForestParams(num_trees=30, max_features=2)]), ("boosted", [BoostedParams(max_depth=3, num_rounds=30)]), ("huber", [HuberParams()])):
