@@ -61,8 +61,10 @@ def _best_splits(node: np.ndarray, bins: np.ndarray, sums: np.ndarray, of_node:
     """
     features, (members, nodes) = len(bins), (len(node), of_node.shape[1])
     place = (np.arange(features)[:, None] * nodes + node).ravel()  # a node is looked at once for each feature
-    order = np.argsort(place * BINS + bins.ravel(), kind="stable")
-    place, bins, sums = place[order], bins.ravel()[order], sums[:, order % members]
+    # Numbers are sorted much faster than their places, so each carries its own in its last bits.
+    bits = len(place).bit_length()
+    order = np.sort((place * BINS + bins.ravel() << bits) + np.arange(len(place)))
+    place, bins, sums = (order >> bits) // BINS, (order >> bits) % BINS, sums[:, (order & (1 << bits) - 1) % members]
     first = np.flatnonzero(np.diff(place, prepend=-1))
     running = np.cumsum(sums, axis=1)
     ends = np.flatnonzero((place[1:] == place[:-1]) & (bins[1:] != bins[:-1]))

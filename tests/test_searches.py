@@ -1,6 +1,7 @@
 """Searches over many settings at once, against plain fits of single ones."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.huber_search import fit_huber
 from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
-from shoprank.operators.tree_search import HOLD_OUT, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
+from shoprank.operators.tree_search import HOLD_OUT, PAIRS_AT_ONCE, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
 from shoprank.operators.trees import UNLIMITED, Rules, Weights, boost, grow
 from shoprank.operators.tuning import BOOSTED_GRID, FAMILY_DEFAULTS, FOREST_GRID, HUBER_GRID, Search
 from shoprank.plans import learning
@@ -57,6 +58,19 @@ def test_trees_equal_plain_ones(depth, per_leaf, to_split):
         assert np.allclose(got[w > 0], plain_tree(bins, y, w, depth, per_leaf, to_split)[w > 0])
 
 
+def test_trees_grown_together_take_bounded_memory():
+    draw, models = np.random.default_rng(1), 4
+    bins = draw.integers(0, 32, (PAIRS_AT_ONCE // models, 3))
+    weight = draw.poisson(1, (models, len(bins))).astype(float)
+    tracemalloc.start()
+    try:
+        grow(bins, Weights(weight, weight, weight * draw.random(len(bins))), Rules(*(np.full(models, v) for v in (6, 2, 1, 2))), np.arange(models))
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+    assert peak < 150, f"{peak:.0f} MB"
+
+
 def test_boosting_goes_on_from_what_is_left():
     draw = np.random.default_rng(1)
     bins, y, n = draw.integers(0, 8, (60, 3)), draw.normal(0, 1, 60), np.ones((1, 60))
