@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprank.operators.models import BoostedParams, ForestParams
-from shoprank.operators.trees import BINS, UNLIMITED, Rules, Weights, boost, grow, mixed
+from shoprank.operators.trees import BINS, UNLIMITED, Rules, Weights, boost, grow_alike, mixed
 from shoprank.session import reliable_checkpoint, ship_package
 
 HOLD_OUT = -1
@@ -135,7 +135,7 @@ def fit_forests(table: CellTable, settings: Sequence[ForestParams], folds: Seque
     """
     alike, features, cells = defaultdict(list), table.features, table.cells
     for k, p in enumerate(settings):
-        alike[replace(p, num_trees=0, max_depth=0)].append(k)
+        alike[replace(p, num_trees=0, max_depth=0, min_rows_to_split=0)].append(k)
     if len(seeds := {p.seed for p in settings}) != 1:
         raise ValueError("the settings of a search share one seed")
     seed, most = seeds.pop(), max(p.num_trees for p in settings)
@@ -159,17 +159,16 @@ def fit_forests(table: CellTable, settings: Sequence[ForestParams], folds: Seque
         numbers, bins = np.repeat(first + np.arange(trees), len(folds)), _bins(cells, features)
         at_once, found = max(1, PAIRS_AT_ONCE // len(cells)), []
         for setting, members in alike.items():
-            grown = None
-            for depth in sorted({settings[k].max_depth or UNLIMITED for k in members}, reverse=True):
-                if grown is None or max(g.depth for g in grown) > depth:  # else no tree reaches the limit
-                    grown = []
-                    for a in range(0, len(numbers), at_once):
-                        part = numbers[a : a + at_once]
-                        rules = _rules(replace(setting, max_depth=depth), len(part), features)
-                        grown.append(grow(bins, Weights(*sums[:, a : a + at_once]), rules, mixed(np.full(len(part), seed), part)))
-                predicted, gains, splits = (np.concatenate([getattr(g, x) for g in grown]) for x in ("predicted", "gains", "splits"))
+            ends = sorted({(settings[k].max_depth or UNLIMITED, settings[k].min_rows_to_split) for k in members})
+            grown = []
+            for a in range(0, len(numbers), at_once):
+                part = numbers[a : a + at_once]
+                rules = [_rules(replace(setting, max_depth=depth, min_rows_to_split=rows), len(part), features) for depth, rows in ends]
+                grown.append(grow_alike(bins, Weights(*sums[:, a : a + at_once]), rules, mixed(np.full(len(part), seed), part)))
+            for end, trees_of in zip(ends, zip(*grown)):
+                predicted, gains, splits = (np.concatenate([getattr(g, x) for g in trees_of]) for x in ("predicted", "gains", "splits"))
                 shares = gains / np.maximum(gains.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-                for k in (k for k in members if (settings[k].max_depth or UNLIMITED) == depth):
+                for k in (k for k in members if (settings[k].max_depth or UNLIMITED, settings[k].min_rows_to_split) == end):
                     mine = (numbers < settings[k].num_trees).reshape(trees, len(folds), 1)
                     if mine.any():
                         sides = [(x.reshape(trees, len(folds), -1) * mine).sum(axis=0) for x in (predicted, shares, splits)]

@@ -16,6 +16,8 @@ import numpy as np
 
 #: Bins of each feature.
 BINS = 32
+#: Nodes with at least so many cells on average are searched bin by bin, others by sorting their cells.
+CROWDED = 12
 #: A split must gain more than this part of what it is measured by, or it is rounding.
 LEAST_GAIN = 1e-10
 UNLIMITED = 1 << 30
@@ -42,7 +44,6 @@ class Trees(NamedTuple):
     predicted: np.ndarray  # model, cell
     gains: np.ndarray  # model, feature: loss that the splits on it removed
     splits: np.ndarray  # model, feature
-    depth: int  # of the deepest tree
 
 
 def mixed(seeds: np.ndarray, number: int | np.ndarray) -> np.ndarray:
@@ -54,32 +55,48 @@ def mixed(seeds: np.ndarray, number: int | np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+def _gains(rows: np.ndarray, weight: np.ndarray, total: np.ndarray, of_node: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """What a split gains that sends these sums to its left, or -1 if it may not be made."""
+    all_rows, all_weight, all_total = of_node
+    with np.errstate(divide="ignore", invalid="ignore"):  # a side without weight has no rows either
+        parts = total**2 / weight + (all_total - total) ** 2 / (all_weight - weight)
+        found = parts - all_total**2 / all_weight
+    return np.where((rows >= least) & (all_rows - rows >= least) & (found > LEAST_GAIN * parts), found, -1.0)
+
+
 def _best_splits(node: np.ndarray, bins: np.ndarray, sums: np.ndarray, of_node: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each feature and node, the most that a split between two bins gains, and the last bin on its left.
 
     ``bins`` holds the bins of a node's members by feature, ``sums`` their rows, weight and total, and ``of_node`` those of each node.
     """
-    features, (members, nodes) = len(bins), (len(node), of_node.shape[1])
-    place = (np.arange(features)[:, None] * nodes + node).ravel()  # a node is looked at once for each feature
-    # Numbers are sorted much faster than their places, so each carries its own in its last bits.
-    bits = len(place).bit_length()
-    order = np.sort((place * BINS + bins.ravel() << bits) + np.arange(len(place)))
-    place, bins, sums = (order >> bits) // BINS, (order >> bits) % BINS, sums[:, (order & (1 << bits) - 1) % members]
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    running = np.cumsum(sums, axis=1)
-    ends = np.flatnonzero((place[1:] == place[:-1]) & (bins[1:] != bins[:-1]))
-    at = place[ends]
-    rows, weight, total = running[:, ends] - (running[:, first] - sums[:, first])[:, at]
-    all_rows, all_weight, all_total = of_node[:, at % nodes]
-    fits = (rows >= least[at % nodes]) & (all_rows - rows >= least[at % nodes])
-    with np.errstate(divide="ignore", invalid="ignore"):  # a side without weight has no rows either
-        parts = total**2 / weight + (all_total - total) ** 2 / (all_weight - weight)
-        found = parts - all_total**2 / all_weight
-    gain = np.full(len(place), -1.0)
-    gain[ends] = np.where(fits & (found > LEAST_GAIN * parts), found, -1.0)
-    best = np.maximum.reduceat(gain, first)
-    at = np.minimum.reduceat(np.where(gain == best[place], np.arange(len(place)), len(place)), first)
-    return best.reshape(features, nodes), bins[at].reshape(features, nodes)
+    members, nodes = len(node), of_node.shape[1]
+    best, last = np.full((len(bins), nodes), -1.0), np.zeros((len(bins), nodes), np.int64)
+    if nodes * CROWDED <= members:
+        for f, bin_of in enumerate(bins):
+            place = node * BINS + bin_of
+            left = [np.bincount(place, x, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1)[:, :-1] for x in sums]
+            gain = _gains(*left, of_node[:, :, None], least[:, None])
+            last[f] = gain.argmax(axis=1)
+            best[f] = gain[np.arange(nodes), last[f]]
+        return best, last
+    bits, sizes = members.bit_length(), np.bincount(node, minlength=nodes)
+    before, carried = np.cumsum(sizes) - sizes, (node * BINS << bits) + np.arange(members)
+    for f, bin_of in enumerate(bins):
+        # Numbers are sorted much faster than their places, so each carries its own in its last bits.
+        order = np.sort(carried + (bin_of << bits))
+        key = order >> bits
+        running = np.zeros((3, members + 1))
+        np.cumsum(sums.take(order & (1 << bits) - 1, axis=1), axis=1, out=running[:, 1:])
+        ends = np.flatnonzero(key[1:] != key[:-1])
+        ends = ends[key[ends] // BINS == key[ends + 1] // BINS]
+        if len(ends):
+            at = key[ends] // BINS
+            gain = _gains(*(running.take(ends + 1, axis=1) - running.take(before[at], axis=1)), of_node.take(at, axis=1), least[at])
+            starts = np.flatnonzero(np.diff(at, prepend=-1))
+            best[f, at[starts]] = np.maximum.reduceat(gain, starts)
+            equal = np.flatnonzero(gain == best[f, at])[::-1]  # of equal ones the first is written last
+            last[f, at[equal]] = key[ends[equal]] % BINS
+    return best, last
 
 
 def grow(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, draw_for_tree: bool = False) -> Trees:
@@ -88,35 +105,59 @@ def grow(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, dr
     A cell without weight in a model still gets a prediction. Each split tries features drawn by chance among those
     that can be split on; with ``draw_for_tree`` they are drawn once, for the whole tree.
     """
-    (models, cells), features = weights.weight.shape, bins.shape[1]
-    predicted, gains, splits = np.zeros((models, cells)), np.zeros((models, features)), np.zeros((models, features), np.int64)
-    cell, model = np.tile(np.arange(cells), models), np.repeat(np.arange(models), cells)
+    return grow_alike(bins, weights, [rules], seeds, draw_for_tree)[0]
+
+
+def grow_alike(bins: np.ndarray, weights: Weights, alike: Sequence[Rules], seeds: np.ndarray, draw_for_tree: bool = False) -> list[Trees]:
+    """The trees of ``grow`` by each of several rules, which may differ in ``depth`` and ``rows_to_split`` alone.
+
+    These only say where a tree ends, so the trees are grown once, and each rule takes its part from the root down.
+    """
+    (models, cells), features, rules = weights.weight.shape, bins.shape[1], alike[0]
+    found = [Trees(np.zeros((models, cells)), np.zeros((models, features)), np.zeros((models, features), np.int64)) for _ in alike]
+    pair, cell, bins = np.arange(models * cells), np.tile(np.arange(cells), models), np.ascontiguousarray(bins.T)  # pairs of a model and a cell
+    # Models that draw for a tree often draw the same features, and only those are looked at.
+    ranks = np.stack([mixed(seeds, f) >> np.uint64(1) for f in range(features)]).astype(float).argsort(axis=0, kind="stable").argsort(axis=0)
+    tried = np.flatnonzero((ranks < rules.features).any(axis=1)) if draw_for_tree else np.arange(features)
     sums = np.stack([x.ravel() for x in weights]).astype(float)
-    node, owner, path, depth = model, np.arange(models), seeds, 0
-    while len(cell):
+    node, owner, path, depth = np.repeat(np.arange(models), cells), np.arange(models), seeds, 0
+    within = np.ones((len(alike), models), bool)  # nodes that are part of a rule's trees
+    while len(pair):
         of_node = np.stack([np.bincount(node, x, len(owner)) for x in sums])
+        mean = np.divide(of_node[2], of_node[1], out=np.zeros(len(owner)), where=of_node[1] > 0)
         least = np.maximum(rules.rows_per_leaf[owner], 1)
-        gain, last = _best_splits(node, bins.T[:, cell], sums, of_node, least)
-        chance = np.stack([mixed(seeds[owner] if draw_for_tree else path, f) >> np.uint64(1) for f in range(features)]).astype(float)
-        if not draw_for_tree:
+        goes_on = np.stack([w & (depth < r.depth[owner]) & (of_node[0] >= r.rows_to_split[owner]) for w, r in zip(within, alike)])
+        # Most nodes far down are too small to be split, so they are not searched.
+        able = goes_on.any(axis=0) & (of_node[0] >= 2 * least)
+        searched, number = able[node], np.cumsum(able) - 1
+        gain, last = np.full((features, len(owner)), -1.0), np.zeros((features, len(owner)), np.int64)
+        if able.any():
+            places = np.flatnonzero(searched)
+            gain[np.ix_(tried, able)], last[np.ix_(tried, able)] = _best_splits(number[node[places]], bins[tried].take(cell[places], axis=1), sums.take(places, axis=1), of_node[:, able], least[able])
+        if draw_for_tree:
+            gain[ranks[:, owner] >= rules.features[owner]] = -1.0
+        else:
+            chance = np.stack([mixed(path, f) >> np.uint64(1) for f in range(features)]).astype(float)
             chance[gain <= 0] = np.inf
-        gain[chance.argsort(axis=0, kind="stable").argsort(axis=0) >= rules.features[owner]] = -1.0
+            gain[chance.argsort(axis=0, kind="stable").argsort(axis=0) >= rules.features[owner]] = -1.0
         chosen = gain.argmax(axis=0)
         gain, last = (np.take_along_axis(x, chosen[None], axis=0)[0] for x in (gain, last))
-        split = (gain > 0) & (depth < rules.depth[owner]) & (of_node[0] >= rules.rows_to_split[owner])
+        split = gain > 0
 
-        ended = ~split[node]
-        mean = np.divide(of_node[2], of_node[1], out=np.zeros(len(owner)), where=of_node[1] > 0)
-        predicted[model[ended], cell[ended]] = mean[node[ended]]
-        np.add.at(gains, (owner[split], chosen[split]), gain[split])
-        np.add.at(splits, (owner[split], chosen[split]), 1)
+        for trees, inside, further in zip(found, within, goes_on & split):
+            ended = np.flatnonzero((inside & ~further)[node])
+            trees.predicted.ravel()[pair[ended]] = mean[node[ended]]
+            np.add.at(trees.gains, (owner[further], chosen[further]), gain[further])
+            np.add.at(trees.splits, (owner[further], chosen[further]), 1)
 
-        cell, model, node, sums = cell[~ended], model[~ended], node[~ended], sums[:, ~ended]
-        right = bins[cell, chosen[node]] > last[node]
+        stays = np.flatnonzero(split[node])
+        pair, cell, node, sums = pair[stays], cell[stays], node[stays], sums.take(stays, axis=1)
+        right = bins[chosen[node], cell] > last[node]
         node = 2 * (np.cumsum(split) - 1)[node] + right
+        within = np.repeat((goes_on & split)[:, split], 2, axis=1)
         owner, path = np.repeat(owner[split], 2), np.stack([mixed(path[split], side) for side in (100, 101)], axis=1).ravel()
         depth += 1
-    return Trees(predicted, gains, splits, depth - 1)
+    return found
 
 
 def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, rate: float, rounds: Sequence[int],
@@ -128,11 +169,11 @@ def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, r
     """
     count = np.maximum(weights.weight.sum(axis=1, keepdims=True), 1)
     predicted = np.repeat(weights.total.sum(axis=1, keepdims=True) / count, len(bins), axis=1)
-    gains, splits, deepest = 0.0, 0, 0
+    gains, splits = 0.0, 0
     for done in range(1, max(rounds) + 1):
         left = weights._replace(total=weights.total - weights.weight * predicted)
         tree = grow(bins, left, rules, mixed(seeds, done), draw_for_tree=True)
         predicted = predicted + (first_rate if done == 1 and first_rate is not None else rate) * tree.predicted
-        gains, splits, deepest = gains + tree.gains, splits + tree.splits, max(deepest, tree.depth)
+        gains, splits = gains + tree.gains, splits + tree.splits
         if done in rounds:
-            yield Trees(predicted, gains, splits, deepest)
+            yield Trees(predicted, gains, splits)

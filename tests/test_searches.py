@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoprank.operators.huber_search import fit_huber
 from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
 from shoprank.operators.tree_search import HOLD_OUT, PAIRS_AT_ONCE, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
-from shoprank.operators.trees import UNLIMITED, Rules, Weights, boost, grow
+from shoprank.operators.trees import UNLIMITED, Rules, Weights, boost, grow, grow_alike
 from shoprank.operators.tuning import BOOSTED_GRID, FAMILY_DEFAULTS, FOREST_GRID, HUBER_GRID, Search
 from shoprank.plans import learning
 
@@ -58,6 +58,19 @@ def test_trees_equal_plain_ones(depth, per_leaf, to_split):
         assert np.allclose(got[w > 0], plain_tree(bins, y, w, depth, per_leaf, to_split)[w > 0])
 
 
+@pytest.mark.parametrize("features", [1, 2, 3])
+def test_trees_that_end_differently_are_grown_once(features):
+    draw = np.random.default_rng(2)
+    bins, weight = draw.integers(0, 32, (400, 3)), draw.poisson(1, (5, 400))
+    weights = Weights(weight > 0, weight, weight * draw.integers(0, 1000, 400))
+    alike = [Rules(*(np.full(5, v) for v in (depth, features, 2, to_split))) for depth in (UNLIMITED, 4) for to_split in (2, 9, 40)]
+    found = grow_alike(bins, weights, alike, np.arange(5))
+    for rules, got in zip(alike, found, strict=True):
+        want = grow(bins, weights, rules, np.arange(5))
+        assert np.array_equal(got.predicted, want.predicted) and np.array_equal(got.splits, want.splits) and np.allclose(got.gains, want.gains)
+    assert len({t.splits.sum() for t in found}) == len(alike)
+
+
 def test_trees_grown_together_take_bounded_memory():
     draw, models = np.random.default_rng(1), 4
     bins = draw.integers(0, 32, (PAIRS_AT_ONCE // models, 3))
