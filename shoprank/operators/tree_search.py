@@ -31,6 +31,8 @@ HOLD_OUT = -1
 UNITS = 1 << 32
 #: Trees of a forest that a task grows together, and the most pairs of a model and a cell that it does so for.
 TREES_AT_ONCE, PAIRS_AT_ONCE = 10, 120_000
+#: A task boosts trees for as many folds as make up so many pairs: fewer would waste time, more would leave other tasks without work.
+PAIRS_BOOSTED = 10_000
 #: One row for each setting and fold: predictions by cell, then for each feature its gain or importance and its number of splits.
 FITS = "setting int, fold int, cells array<int>, predictions array<double>, gains array<double>, splits array<double>"
 
@@ -102,20 +104,22 @@ def fit_boosted(table: CellTable, settings: Sequence[BoostedParams], folds: Sequ
     alike, features, cells = defaultdict(list), table.features, table.cells
     for k, p in enumerate(settings):
         alike[replace(p, num_rounds=0)].append(k)
+    folds, wanted, at_once = list(folds), [table.wanted(f) for f in folds], max(1, PAIRS_BOOSTED // len(cells))
     # Deep trees take longest, so they come first.
-    tasks, folds, wanted = sorted(alike.items(), key=lambda t: -t[0].max_depth), list(folds), [table.wanted(f) for f in folds]
+    deepest = sorted(alike.items(), key=lambda t: (-t[0].max_depth, -t[0].feature_fraction))
+    tasks = [(p, members, slice(a, a + at_once)) for p, members in deepest for a in range(0, len(folds), at_once)]
     places = [len(table.folds) if f == HOLD_OUT else table.folds.index(f) for f in folds]
     weight, total = (_others(x[:-1], places) for x in (table.counts, table.totals))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for task in pd.concat(batches)["id"]:
-            p, members = tasks[task]
-            rounds = sorted({settings[k].num_rounds for k in members})
-            seeds = np.full(len(folds), p.seed, np.uint64)
-            for done, trees in zip(rounds, boost(_bins(cells, features), Weights(weight, weight, total), _rules(p, len(folds), features), seeds, p.learning_rate, rounds, p.first_rate)):
+            p, members, part = tasks[task]
+            rounds, mine = sorted({settings[k].num_rounds for k in members}), Weights(weight[part], weight[part], total[part])
+            rules, seeds = _rules(p, len(mine.rows), features), np.full(len(mine.rows), p.seed, np.uint64)
+            for done, trees in zip(rounds, boost(_bins(cells, features), mine, rules, seeds, p.learning_rate, rounds, p.first_rate)):
                 yield pd.DataFrame([
                     (k, fold, cells[w], trees.predicted[m, w], trees.gains[m], trees.splits[m].astype(float))
-                    for k in members if settings[k].num_rounds == done for m, (fold, w) in enumerate(zip(folds, wanted))
+                    for k in members if settings[k].num_rounds == done for m, (fold, w) in enumerate(zip(folds[part], wanted[part]))
                 ], columns=["setting", "fold", "cells", "predictions", "gains", "splits"])
 
     ship_package(table.spark)

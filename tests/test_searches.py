@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoprank.operators import tree_search
 from shoprank.operators.huber_search import fit_huber
 from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
 from shoprank.operators.tree_search import HOLD_OUT, PAIRS_AT_ONCE, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
@@ -124,6 +125,18 @@ def test_forests_do_not_depend_on_partitions(planted):
     assert math.isclose(sum(importances), 1.0) and importances[1] == max(importances)
 
 
+def test_boosted_folds_can_be_fitted_in_tasks_of_their_own(planted, monkeypatch):
+    table, grid = CellTable(_folded(planted, 3), 3), [BoostedParams(max_depth=d, num_rounds=n, feature_fraction=0.7) for d in (2, 4) for n in (3, 8)]
+    found = []
+    for pairs, tasks in ((10**6, 2), (1, 8)):
+        monkeypatch.setattr(tree_search, "PAIRS_BOOSTED", pairs)
+        fits = fit_boosted(table, grid, [0, 1, 2, HOLD_OUT])
+        assert fits.rdd.getNumPartitions() == tasks
+        found.append({(r.setting, r.fold): r for r in fits.collect()})
+    assert found[0].keys() == found[1].keys() and len(found[0]) == 4 * len(grid)
+    assert all(np.allclose(r.predictions, found[1][k].predictions) for k, r in found[0].items())
+
+
 def test_fold_errors_are_those_of_the_rows(planted):
     table = CellTable(_folded(planted, 3), 3)
     fits = fit_boosted(table, [BoostedParams(max_depth=3, learning_rate=0.1, num_rounds=20)], [0, 1, 2]).collect()
