@@ -34,6 +34,8 @@ TURN = 1 / 16
 #: Shares are counted in these parts.
 PARTS = 1 << 16
 MAX_BROADCAST_ROWS = 200_000
+#: Words are looked up for texts of so many bytes together.
+LOOKED_UP_BYTES = 16_000_000
 
 
 class Rounds:
@@ -108,12 +110,21 @@ def word_coder(tokenizer: str, dtype: str) -> IdTable:
     return IdTable(code, dtype)
 
 
-def text_ids(texts: pa.Array, table: IdTable) -> pa.Array:
-    """The ids of each text as bytes, an end id last."""
-    ids, cuts = table.join(blank_separated(texts))
-    ids = np.insert(ids, cuts[1:], END_ID)
-    offsets = ((cuts + np.arange(len(cuts))) * ids.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+def text_ids(texts: pa.Array, table: IdTable) -> Iterator[tuple[int, int, pa.Array]]:
+    """The ids of each text as bytes, an end id last, for some texts at a time: from one place to another.
+
+    Words are looked up for many texts together, but their ids take more room and are joined for fewer.
+    """
+    for first, end in blocks(texts, LOOKED_UP_BYTES):
+        several = texts.slice(first, end - first)
+        words = blank_separated(several)
+        places = table.find(words.distinct)
+        for a, b in blocks(several):
+            cuts = words.ends[a : b + 1]
+            ids, cuts = table.join(places[words.places[cuts[0] : cuts[-1]]], cuts - cuts[0])
+            ids = np.insert(ids, cuts[1:], END_ID)
+            offsets = ((cuts + np.arange(len(cuts))) * ids.itemsize).astype(np.int32)
+            yield first + a, first + b, pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def _tokenised(tokenizer: str, dtype: str) -> Callable:
@@ -121,8 +132,8 @@ def _tokenised(tokenizer: str, dtype: str) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, tokens = word_coder(tokenizer, dtype), TaskContext.get().partitionId(), Counter()
-        for batch in (whole.slice(a, b - a) for whole in batches for a, b in blocks(whole["text"])):
-            ids, before = text_ids(batch["text"], table), []
+        for batch, ids in ((whole.slice(a, b - a), ids) for whole in batches for a, b, ids in text_ids(whole["text"], table)):
+            before = []
             sizes = np.diff(np.frombuffer(ids.buffers()[1], np.int32)) // np.dtype(dtype).itemsize
             for source, n in zip(batch["source"].to_pylist(), sizes.tolist(), strict=True):
                 before.append(tokens[source])

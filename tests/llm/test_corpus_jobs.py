@@ -3,13 +3,14 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoprank.llm import context_mixing, exact_dedup, host_quality, language_id, line_dedup, packing, personal_data, piece_codec, sharding, simhash
+from shoprank.llm import context_mixing, exact_dedup, host_quality, language_id, line_dedup, packing, personal_data, piece_codec, sharding, simhash, vocabulary
 
 SHARED = "This line stands in many of the texts"
 # Texts, addresses and numbers are made up for the tests.
@@ -168,6 +169,17 @@ def test_languages_of_texts():
     assert languages == ["und", "und", "und", "en", "de", "und"] and all(0 <= s <= 1 for s in scores)
 
 
+def test_words_are_looked_up_for_many_texts_together():
+    texts, lookups = pa.array(["ab c", None, "", "c " * 1_500_000, "d" * 3_000_000, "c ab", "e c"]), []
+    table = vocabulary.IdTable(lambda words: [[ord(c) for c in w[:2]] for w in words], "<u2")
+    find = table.find
+    table.find = lambda distinct: lookups.append(len(distinct)) or find(distinct)
+    parts = list(packing.text_ids(texts, table))
+    found = [np.frombuffer(x, "<u2").tolist() for _, _, ids in parts for x in ids.to_pylist()]
+    assert found == [[*(ord(c) for w in (t or "").split() for c in w[:2]), packing.END_ID] for t in texts.to_pylist()]
+    assert len(lookups) == 1 < len(parts) and [a for a, _, _ in parts] == [0, *(b for _, b, _ in parts[:-1])]
+
+
 def test_passages_are_labelled_as_if_uncut(monkeypatch):
     samples = [("en", "the thing with that and this one in no"), ("de", "der und das ist nicht auch über in no")] * 5
     tagger, rng = language_id.train(samples, sequences=50, rounds=10), random.Random(5)
