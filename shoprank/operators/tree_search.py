@@ -104,10 +104,15 @@ def fit_boosted(table: CellTable, settings: Sequence[BoostedParams], folds: Sequ
     alike, features, cells = defaultdict(list), table.features, table.cells
     for k, p in enumerate(settings):
         alike[replace(p, num_rounds=0)].append(k)
-    folds, wanted, at_once = list(folds), [table.wanted(f) for f in folds], max(1, PAIRS_BOOSTED // len(cells))
+    folds, wanted = list(folds), [table.wanted(f) for f in folds]
+
+    def at_once(p: BoostedParams) -> int:
+        """Folds that a task takes. A tree only tells cells apart by the features that it draws."""
+        return max(1, PAIRS_BOOSTED // min(len(cells), BINS ** int(_rules(p, 1, features).features[0])))
+
     # Deep trees take longest, so they come first.
     deepest = sorted(alike.items(), key=lambda t: (-t[0].max_depth, -t[0].feature_fraction))
-    tasks = [(p, members, slice(a, a + at_once)) for p, members in deepest for a in range(0, len(folds), at_once)]
+    tasks = [(p, members, slice(a, a + at_once(p))) for p, members in deepest for a in range(0, len(folds), at_once(p))]
     places = [len(table.folds) if f == HOLD_OUT else table.folds.index(f) for f in folds]
     weight, total = (_others(x[:-1], places) for x in (table.counts, table.totals))
 

@@ -99,6 +99,11 @@ def _best_splits(node: np.ndarray, bins: np.ndarray, sums: np.ndarray, of_node:
     return best, last
 
 
+def _ranks(seeds: np.ndarray, features: int) -> np.ndarray:
+    """The order by chance in which the models draw their features, by feature and model."""
+    return np.stack([mixed(seeds, f) >> np.uint64(1) for f in range(features)]).astype(float).argsort(axis=0, kind="stable").argsort(axis=0)
+
+
 def grow(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, draw_for_tree: bool = False) -> Trees:
     """Grow one tree for each model over the cells ``bins`` (cell, feature), level by level.
 
@@ -117,7 +122,7 @@ def grow_alike(bins: np.ndarray, weights: Weights, alike: Sequence[Rules], seeds
     found = [Trees(np.zeros((models, cells)), np.zeros((models, features)), np.zeros((models, features), np.int64)) for _ in alike]
     pair, cell, bins = np.arange(models * cells), np.tile(np.arange(cells), models), np.ascontiguousarray(bins.T)  # pairs of a model and a cell
     # Models that draw for a tree often draw the same features, and only those are looked at.
-    ranks = np.stack([mixed(seeds, f) >> np.uint64(1) for f in range(features)]).astype(float).argsort(axis=0, kind="stable").argsort(axis=0)
+    ranks = _ranks(seeds, features)
     tried = np.flatnonzero((ranks < rules.features).any(axis=1)) if draw_for_tree else np.arange(features)
     sums = np.stack([x.ravel() for x in weights]).astype(float)
     node, owner, path, depth = np.repeat(np.arange(models), cells), np.arange(models), seeds, 0
@@ -166,14 +171,27 @@ def boost(bins: np.ndarray, weights: Weights, rules: Rules, seeds: np.ndarray, r
 
     Yields the models as they are after each of ``rounds``, in rising order. Each tree draws its features.
     The first tree counts by ``first_rate``, if given.
+
+    Cells that differ only in features that no model has drawn are alike to a tree, so it is grown over their sums.
     """
+    models, merged = len(weights.weight), {}
+
+    def summed(values: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+        return np.bincount((np.arange(models)[:, None] * n + place).ravel(), values.ravel(), models * n).reshape(models, n)
+
     count = np.maximum(weights.weight.sum(axis=1, keepdims=True), 1)
     predicted = np.repeat(weights.total.sum(axis=1, keepdims=True) / count, len(bins), axis=1)
     gains, splits = 0.0, 0
     for done in range(1, max(rounds) + 1):
-        left = weights._replace(total=weights.total - weights.weight * predicted)
-        tree = grow(bins, left, rules, mixed(seeds, done), draw_for_tree=True)
-        predicted = predicted + (first_rate if done == 1 and first_rate is not None else rate) * tree.predicted
+        left, drawing = weights.total - weights.weight * predicted, mixed(seeds, done)
+        drawn = (_ranks(drawing, bins.shape[1]) < rules.features).any(axis=1)
+        if (key := drawn.tobytes()) not in merged:
+            distinct, place = np.unique(bins * drawn, axis=0, return_inverse=True)
+            place = place.ravel()
+            merged[key] = distinct, place, *(summed(x, place, len(distinct)) for x in (weights.rows, weights.weight))
+        distinct, place, rows, weight = merged[key]
+        tree = grow(distinct, Weights(rows, weight, summed(left, place, len(distinct))), rules, drawing, draw_for_tree=True)
+        predicted = predicted + (first_rate if done == 1 and first_rate is not None else rate) * tree.predicted[:, place]
         gains, splits = gains + tree.gains, splits + tree.splits
         if done in rounds:
             yield Trees(predicted, gains, splits)

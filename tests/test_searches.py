@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoprank.operators import tree_search
+from shoprank.operators import tree_search, trees
 from shoprank.operators.huber_search import fit_huber
 from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
 from shoprank.operators.tree_search import HOLD_OUT, PAIRS_AT_ONCE, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
@@ -193,3 +193,18 @@ def test_fortnightly_search_is_scored_by_absolute_error(spark, sf001):
     assert len(rows) == 4 and [r.is_best for r in rows] == [r.mean_mae == min(x.mean_mae for x in rows) for r in rows] and min(r.mean_mae for r in rows) >= 0
     report = spark.read.parquet(spark.conf.get("spark.shoprank.outputDir") + "/fortnightly_boosted_grid_search_report").collect()
     assert {r.feature for r in report} == {*learning.WINDOW_FEATURES} and all((r.gain is None) == (r.splits == 0) for r in report)
+
+
+def test_boosted_trees_grow_over_the_features_they_draw(monkeypatch):
+    bins = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
+    labels, ones = np.tile(bins @ [3.0, 2.0, 1.0] + (bins[:, 0] > 4) * 7, (2, 1)), np.ones((2, len(bins)))
+    weights, seeds, grown = trees.Weights(ones, ones, labels), np.full(2, 5, np.uint64), []
+    rules = trees.Rules(*(np.full(2, x) for x in (4, 1, 1, 2)))
+    plain = np.repeat(labels.mean(axis=1, keepdims=True), len(bins), axis=1)
+    for done in range(1, 13):
+        plain += 0.3 * trees.grow(bins, weights._replace(total=labels - plain), rules, trees.mixed(seeds, done), draw_for_tree=True).predicted
+
+    grow = trees.grow
+    monkeypatch.setattr(trees, "grow", lambda b, *args, **more: grown.append(len(b)) or grow(b, *args, **more))
+    found = next(trees.boost(bins, weights, rules, seeds, 0.3, [12]))
+    assert np.allclose(found.predicted, plain) and grown == [8] * 12
