@@ -4,14 +4,14 @@ The fit minimises the sum of s + h(r / s) s over all rows, plus alpha times the
 error, s the scale of the errors, fitted as well, and h(x) is x squared up to epsilon and linear beyond.
 As long as the same rows lie beyond epsilon scales, the best line follows from sums over the rows. A step
 takes these sums, finds that line, and is halved if the line turns out worse because other rows now lie
-beyond. One grouped aggregate gives the sums for all settings and folds. Settings that differ only in
+beyond. One pass over the rows gives the sums for all settings and folds. Settings that differ only in
 when they stop are read off the same path.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators.models import HuberParams
 from shoprank.operators.tree_search import HOLD_OUT
+from shoprank.session import ship_package
 
 
 LEAST_SCALE = 1e-9
@@ -67,26 +68,43 @@ class Sums(NamedTuple):
 
 def _sums(rows: DataFrame, features: Sequence[str], lines: dict[tuple, np.ndarray], folds: Sequence[int], in_repeat: int | None) -> dict[tuple, Sums]:
     """The sums for each ((alpha, epsilon), left-out fold)."""
-    keys = list(lines)
-    # A line meets the rows of every fold but its own: some thousand rows at most.
-    given = [(k, f, *map(float, lines[key][:-1]), float(lines[key][-1] * key[0][1])) for k, key in enumerate(keys)
-             for f in folds if f != key[1] and (in_repeat is None or f // in_repeat == key[1] // in_repeat)]
-    if not given:
+    keys, columns = list(lines), [*features, "label"]
+    # A line meets the rows of every fold but its own.
+    meets = {f: [k for k, key in enumerate(keys) if f != key[1] and (in_repeat is None or f // in_repeat == key[1] // in_repeat)] for f in folds}
+    if not any(meets.values()):
         return {}
-    slopes, columns = [f"w{i}" for i in range(len(features))], ["one", *features, "label"]
-    joined = rows.join(F.broadcast(_table(rows, given, ["model", "fold", "b", *slopes, "most"])), "fold").withColumns({
-        "one": F.lit(1.0), "error": F.col("label") - F.col("b") - sum(F.col(w) * F.col(f) for w, f in zip(slopes, features))})
-    beyond = F.abs("error") > F.col("most")
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    sums = [F.col("one"), F.when(beyond, 1.0).otherwise(0.0), F.when(beyond, 0.0).otherwise(F.col("error") ** 2), F.when(beyond, F.abs("error")).otherwise(0.0)]
-    sums += [F.when(beyond, F.signum("error") * F.col(c)).otherwise(0.0) for c in columns[:-1]]
-    sums += [F.when(beyond, 0.0).otherwise(F.col(columns[i]) * F.col(columns[j])) for i, j in pairs]
+    given = np.array([lines[key][:-1] for key in keys]).T
+    most = np.array([lines[key][-1] * key[0][1] for key in keys])
+    left, right = np.triu_indices(len(columns) + 1)
+    signs, products = 4, 4 + len(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((len(keys), products + len(left)))
+        for batch in batches:
+            table = np.stack([np.ones(batch.num_rows), *(batch[c].to_numpy(zero_copy_only=False) for c in columns)], axis=1)
+            fold_of_row = batch["fold"].to_numpy(zero_copy_only=False)
+            for fold in np.unique(fold_of_row):
+                if not (models := meets.get(int(fold))):
+                    continue
+                x = table[fold_of_row == fold]
+                errors = x[:, -1:] - x[:, :-1] @ given[:, models]
+                beyond = np.abs(errors) > most[models]
+                outer = np.where(beyond, errors, 0.0)
+                within = (~beyond).astype(float)
+                found[models] += np.concatenate([
+                    np.stack([np.full(len(models), len(x)), beyond.sum(axis=0), ((errors - outer) ** 2).sum(axis=0), np.abs(outer).sum(axis=0)], axis=1),
+                    np.sign(outer).T @ x[:, :-1], within.T @ (x[:, left] * x[:, right])], axis=1)
+        met = np.flatnonzero(found[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), *map(pa.array, found[met].T)], ["model", *names])
+
+    names = [f"s{i}" for i in range(products + len(left))]
+    ship_package(rows.sparkSession)
+    sums = rows.select("fold", *columns).mapInArrow(run, ", ".join(["model int", *(f"{c} double" for c in names)]))
     found = {}
-    for model, *values in joined.groupBy("model").agg(*map(F.sum, sums)).collect():
-        products, n = np.zeros((len(columns), len(columns))), 4 + len(columns) - 1
-        for (i, j), x in zip(pairs, values[n:]):
-            products[i, j] = products[j, i] = x
-        found[keys[model]] = Sums(*values[:4], np.array(values[4:n]), products)
+    for model, *values in sums.groupBy("model").agg(*map(F.sum, names)).collect():
+        square = np.zeros((len(columns) + 1,) * 2)
+        square[left, right] = square[right, left] = values[products:]
+        found[keys[model]] = Sums(*values[:signs], np.array(values[signs:products]), square)
     return found
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoprank.operators import tree_search, trees
+from shoprank.operators import huber_search, tree_search, trees
 from shoprank.operators.huber_search import fit_huber
 from shoprank.operators.models import BoostedParams, ForestParams, HuberParams, assemble, family_defaults, fold_of, huber, metrics_row
 from shoprank.operators.tree_search import HOLD_OUT, PAIRS_AT_ONCE, CellTable, add_cells, fit_boosted, fit_forests, fold_errors
@@ -208,3 +208,18 @@ def test_boosted_trees_grow_over_the_features_they_draw(monkeypatch):
     monkeypatch.setattr(trees, "grow", lambda b, *args, **more: grown.append(len(b)) or grow(b, *args, **more))
     found = next(trees.boost(bins, weights, rules, seeds, 0.3, [12]))
     assert np.allclose(found.predicted, plain) and grown == [8] * 12
+
+
+def test_sums_of_a_huber_step_are_those_of_plain_loops(spark):
+    rng = np.random.default_rng(3)
+    table = [(k % 4 - 1, *map(float, rng.random(3))) for k in range(400)]
+    rows = spark.createDataFrame(table, "fold int, a double, b double, label double")
+    lines = {((0.1, 1.2), f): np.array([0.1 * f, 0.5, 0.2, 0.2]) for f in (HOLD_OUT, 0, 1, 2)}
+    found = huber_search._sums(rows, ["a", "b"], lines, [0, 1, 2], None)
+    for (setting, left_out), line in lines.items():
+        x = np.array([[1.0, *r[1:]] for r in table if r[0] not in (HOLD_OUT, left_out)])
+        errors = x[:, 3] - x[:, :3] @ line[:3]
+        far, sums = np.abs(errors) > 1.2 * line[3], found[setting, left_out]
+        assert (sums.rows, sums.beyond) == (len(x), far.sum()) and 0 < far.sum() < len(x)
+        assert np.allclose([sums.within_squares, sums.beyond_errors], [(errors[~far] ** 2).sum(), np.abs(errors[far]).sum()])
+        assert np.allclose(sums.signs, np.sign(errors[far]) @ x[far, :3]) and np.allclose(sums.products, x[~far].T @ x[~far])
