@@ -228,3 +228,9 @@ def test_scores_of_odd_rows(docs, spark):
     assert {r.n_tokens for r in found if r.doc_id in (0, 1, 2)} == {1}
     assert context_mixing.score(docs.where("false"), F.lit(False)).count() == 0
     assert all(r.n_known == 0 for r in context_mixing.score(docs, F.lit(True)).collect())
+
+
+def test_words_that_begin_alike_share_their_beginning():
+    edges = context_mixing.spell([b"interest", b"interesting", b"interests"])
+    assert len(edges.edge) == 9 + 12 + 10 and edges.places.shape[1] == 9 + 4 + 2
+    assert sorted(edges.weigh(np.array([5, 2, 1]))) == [1] * 2 + [2] * 4 + [5] + [8] * 8
